@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import analyses as A
+from crashlens.plans import timeseries as T
 from crashlens.sources.tables import CrashTables
 
 
@@ -156,3 +157,63 @@ def most_common_states(spark: SparkSession, base_dir: str) -> DataFrame:
 def most_common_colors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 10 commonest vehicle colours by units rows."""
     return A.most_common_colors(_tables(spark, base_dir).units)
+
+
+# Time, place and conditions, from each crash's current report --------------------------
+
+
+def crashes_by_county_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly crash, fatal-crash and death counts per county."""
+    t = _tables(spark, base_dir)
+    return T.crashes_by_county_month(t.raw("crashes"), t.raw("primary_person"))
+
+
+def hit_and_run_by_county_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly share of crashes per county that involve a hit-and-run vehicle."""
+    t = _tables(spark, base_dir)
+    return T.hit_and_run_by_county_month(t.raw("crashes"), t.raw("units"))
+
+
+def crash_hour_weekday_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Crashes and fatal crashes by weekday and hour of day."""
+    t = _tables(spark, base_dir)
+    return T.crash_hour_weekday_profile(t.raw("crashes"), t.raw("primary_person"))
+
+
+def report_lag_by_county(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median and maximum report lag per county and the share over 30 days late."""
+    return T.report_lag_by_county(_tables(spark, base_dir).raw("crashes"))
+
+
+def weather_light_severity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fatal-crash share by weather and light condition."""
+    t = _tables(spark, base_dir)
+    return T.weather_light_severity(t.raw("crashes"), t.raw("primary_person"))
+
+
+def speed_limit_fatality_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fatal-crash share by posted speed limit."""
+    t = _tables(spark, base_dir)
+    return T.speed_limit_fatality_rate(t.raw("crashes"), t.raw("primary_person"))
+
+
+def rolling_30day_deaths_by_county(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Persons killed per county and day, and over the 30 days ending that day."""
+    t = _tables(spark, base_dir)
+    return T.rolling_30day_deaths_by_county(t.raw("crashes"), t.raw("primary_person"))
+
+
+def yoy_crash_change_by_county(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly crashes per county with the change against the year before."""
+    return T.yoy_crash_change_by_county(_tables(spark, base_dir).raw("crashes"))
+
+
+def county_fatal_rank_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten counties with most fatal crashes in each year, ties included."""
+    t = _tables(spark, base_dir)
+    return T.county_fatal_rank_by_year(t.raw("crashes"), t.raw("primary_person"))
+
+
+def late_report_share_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of crashes per crash month first reported over 30 days late."""
+    return T.late_report_share_by_month(_tables(spark, base_dir).raw("crashes"))

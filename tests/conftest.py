@@ -28,8 +28,10 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="crashlens-ckpt-"))
+    if not session.sparkContext.getCheckpointDir():
+        folder = tempfile.mkdtemp(prefix="crashlens-ckpt-")
+        session.conf.set("spark.checkpoint.dir", folder)
+        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
