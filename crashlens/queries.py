@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import analyses as A
+from crashlens.plans import profiles as R
 from crashlens.plans import timeseries as T
 from crashlens.sources.tables import CrashTables
 
@@ -217,3 +218,101 @@ def county_fatal_rank_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_report_share_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of crashes per crash month first reported over 30 days late."""
     return T.late_report_share_by_month(_tables(spark, base_dir).raw("crashes"))
+
+
+# Cross-tabulations, rates and audits ---------------------------------------------------
+
+
+def injury_severity_by_body_style(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Persons per body style and injury severity, with the share of the style."""
+    t = _tables(spark, base_dir)
+    return R.injury_severity_by_body_style(t.persons, t.units)
+
+
+def fatality_rate_by_make(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of persons killed per vehicle make."""
+    t = _tables(spark, base_dir)
+    return R.fatality_rate_by_make(t.persons, t.units)
+
+
+def charge_category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Charges and crashes per normalised charge text."""
+    return R.charge_category_counts(_tables(spark, base_dir).charges)
+
+
+def speeding_charges_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Speeding charges in any letter case per vehicle licence state."""
+    t = _tables(spark, base_dir)
+    return R.speeding_charges_by_state(t.charges, t.units)
+
+
+def repeat_vehicle_vins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vehicles by VIN that appear in more than one crash."""
+    return R.repeat_vehicle_vins(_tables(spark, base_dir).raw("units"))
+
+
+def motorcycle_helmet_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deaths and serious injuries of motorcycle drivers by helmet use."""
+    return R.motorcycle_helmet_outcomes(_tables(spark, base_dir).persons)
+
+
+def airbag_outcome_by_body_style(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Driver deaths by airbag outcome and body style."""
+    t = _tables(spark, base_dir)
+    return R.airbag_outcome_by_body_style(t.persons, t.units)
+
+
+def driver_age_band_severity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drivers' injury severity by age band."""
+    return R.driver_age_band_severity(_tables(spark, base_dir).persons)
+
+
+def damage_scale_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units by their two damage-scale ratings, flagging heavy damage."""
+    return R.damage_scale_crosstab(_tables(spark, base_dir).units)
+
+
+def property_damage_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word frequencies in damaged-property notes."""
+    return R.property_damage_terms(_tables(spark, base_dir).damages)
+
+
+def endorsement_severity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units, crashes and fatal units per licence endorsement."""
+    t = _tables(spark, base_dir)
+    return R.endorsement_severity(t.raw("endorsements"), t.raw("primary_person"))
+
+
+def restriction_hit_and_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units and hit-and-run units per licence restriction."""
+    t = _tables(spark, base_dir)
+    return R.restriction_hit_and_run(t.raw("restrictions"), t.raw("units"))
+
+
+def insurance_share_by_make(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of units per make with proof of financial responsibility."""
+    return R.insurance_share_by_make(_tables(spark, base_dir).units)
+
+
+def unlicensed_driver_share_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of unlicensed drivers per plate state of their vehicle."""
+    t = _tables(spark, base_dir)
+    return R.unlicensed_driver_share_by_state(t.persons, t.units)
+
+
+def vehicle_age_fatality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of units with a death by vehicle age at the crash."""
+    t = _tables(spark, base_dir)
+    return R.vehicle_age_fatality(t.raw("crashes"), t.units, t.raw("primary_person"))
+
+
+def pileup_crashes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Crashes with at least 10 units, with their persons and deaths."""
+    t = _tables(spark, base_dir)
+    return R.pileup_crashes(t.raw("units"), t.persons)
+
+
+def orphan_person_unit_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Crash-unit keys found only in persons or only in units."""
+    t = _tables(spark, base_dir)
+    return R.orphan_person_unit_keys(t.persons, t.units)
