@@ -11,10 +11,14 @@ return a DataFrame describing or reading back what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crashlens.operators import reports
 from crashlens.plans import analyses as A
+from crashlens.plans import builds as B
 from crashlens.plans import profiles as R
 from crashlens.plans import timeseries as T
+from crashlens.sources import sinks
 from crashlens.sources.tables import CrashTables
 
 
@@ -316,3 +320,53 @@ def orphan_person_unit_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Crash-unit keys found only in persons or only in units."""
     t = _tables(spark, base_dir)
     return R.orphan_person_unit_keys(t.persons, t.units)
+
+
+# Table-building jobs -------------------------------------------------------------------
+# Each run writes to a new folder under the session's shared checkpoint folder.
+
+
+def _with_timestamp_type(df: DataFrame) -> DataFrame:
+    """Present wall-clock timestamp columns as Spark's TIMESTAMP type."""
+    return df.select(*[
+        F.col(c).cast("timestamp").alias(c) if t == "timestamp_ntz" else F.col(c) for c, t in df.dtypes])
+
+
+def load_crash_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the four analysis extracts, drop exact duplicates and write the clean tables."""
+    return B.load_crash_tables(spark, base_dir, sinks.run_folder(spark, "load_crash_tables"))
+
+
+def validate_crash_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check every extract row against the key rules; quarantine failures; count them."""
+    return B.validate_crash_extracts(spark, base_dir, sinks.run_folder(spark, "validate_crash_extracts"))
+
+
+def merge_crash_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the crash reports into a current-state table, one batch per report year in
+    arrival order, and return the final table."""
+    crashes = _tables(spark, base_dir).raw("crashes")
+    table = B.CrashStateTable(spark, sinks.run_folder(spark, "merge_crash_reports"))
+    year = F.year("RPT_TS")
+    years = [r[0] for r in crashes.select(year.alias("y")).distinct().orderBy("y").collect()]
+    for y in years:
+        table.merge(crashes.where(year == y))
+    current = table.current()
+    return _with_timestamp_type(current if current is not None else reports.current_reports(crashes))
+
+
+def crash_fact_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write and return one summary row per crash."""
+    out = sinks.run_folder(spark, "crash_fact_build")
+    return B.crash_fact_build(_tables(spark, base_dir), f"{out}/crash_facts")
+
+
+def person_vehicle_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write and return the person-vehicle table."""
+    out = sinks.run_folder(spark, "person_vehicle_build")
+    return B.person_vehicle_build(_tables(spark, base_dir), f"{out}/person_vehicle")
+
+
+def crash_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run all ten analyses in order, write one CSV folder each, report row counts."""
+    return B.crash_report_job(spark, base_dir, sinks.run_folder(spark, "crash_report_job"))
