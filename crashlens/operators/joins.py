@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Rows a side may hold and still be broadcast (a few bytes per key column each).
 BROADCAST_MAX_ROWS = 2_000_000
@@ -33,3 +34,32 @@ def join_small(large: DataFrame, small: DataFrame, on: Sequence[str], how: str =
     renamed = right.select(*[F.col(c).alias(f"_k_{c}") if c in on else F.col(c) for c in small.columns])
     cond = [large[c].eqNullSafe(F.col(f"_k_{c}")) for c in on]
     return large.join(renamed, cond, how).drop(*[f"_k_{c}" for c in on])
+
+
+def skew_aware_join(large: DataFrame, small: DataFrame, on: str, how: str = "inner",
+                    heavy_fraction: float = 1e-4) -> DataFrame:
+    """Join on one key column where a few keys of ``large`` may hold much of its rows.
+
+    Keys holding at least ``heavy_fraction`` of ``large``'s rows are heavy; there can be
+    at most ``1 / heavy_fraction`` of them, so the rows of ``small`` for those keys are a
+    bounded table and are broadcast, and heavy rows of ``large`` are joined where they
+    lie, without a shuffle. All other keys use an ordinary shuffle join, in which no key
+    is big. ``small`` should hold few rows per key (such as one label per key). ``how``
+    is ``inner`` or ``left``.
+    """
+    counts = large.where(F.col(on).isNotNull()).groupBy(on).agg(F.count(F.lit(1)).alias("_rows"))
+    total = large.count()
+    threshold = max(1, int(total * heavy_fraction))
+    # At most total / threshold <= 1 / heavy_fraction keys can pass: a bounded list.
+    heavy_keys = [r[0] for r in counts.where(F.col("_rows") >= threshold).select(on).collect()]
+    if not heavy_keys:
+        return large.join(small, on, how)
+    key_type = large.schema[on].dataType
+    heavy = large.sparkSession.createDataFrame([(k,) for k in heavy_keys], T.StructType(
+        [T.StructField(on, key_type, True)]))
+    heavy_small = small.join(F.broadcast(heavy), on, "left_semi")
+    heavy_large = large.join(F.broadcast(heavy), on, "left_semi")
+    light_large = large.join(F.broadcast(heavy), on, "left_anti")
+    light_small = small.join(F.broadcast(heavy), on, "left_anti")
+    return light_large.join(light_small, on, how).unionByName(
+        heavy_large.join(F.broadcast(heavy_small), on, how))

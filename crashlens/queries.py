@@ -17,6 +17,7 @@ from crashlens.operators import reports
 from crashlens.plans import analyses as A
 from crashlens.plans import builds as B
 from crashlens.plans import profiles as R
+from crashlens.plans import sketches as S
 from crashlens.plans import timeseries as T
 from crashlens.sources import sinks
 from crashlens.sources.tables import CrashTables
@@ -370,3 +371,41 @@ def person_vehicle_build(spark: SparkSession, base_dir: str) -> DataFrame:
 def crash_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run all ten analyses in order, write one CSV folder each, report row counts."""
     return B.crash_report_job(spark, base_dir, sinks.run_folder(spark, "crash_report_job"))
+
+
+# Sketches, samples, linked crashes and hotspots ----------------------------------------
+
+
+def approx_distinct_vins_by_make(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct VINs per vehicle make."""
+    return S.approx_distinct_vins_by_make(_tables(spark, base_dir).raw("units"))
+
+
+def approx_age_quartiles_by_severity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate age quartiles of persons per injury severity."""
+    return S.approx_age_quartiles_by_severity(_tables(spark, base_dir).persons)
+
+
+def approx_zip_heavy_hitters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Driver ZIPs holding at least one percent of person rows."""
+    return S.zip_heavy_hitters(_tables(spark, base_dir).raw("primary_person"))
+
+
+def approx_distinct_crashes_by_county_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct crashes per county and month from the raw report rows."""
+    return S.approx_distinct_crashes_by_county_month(_tables(spark, base_dir).raw("crashes"))
+
+
+def sample_crashes_by_county(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A reproducible 10% sample of crashes, the same fraction in every county."""
+    return S.sample_crashes_by_county(_tables(spark, base_dir).raw("crashes"))
+
+
+def vin_linked_crash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of crashes linked through shared VINs."""
+    return S.vin_linked_crash_groups(_tables(spark, base_dir).raw("units"))
+
+
+def crash_hotspot_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Twenty geographic crash hotspots."""
+    return S.crash_hotspot_clusters(_tables(spark, base_dir).raw("crashes"))
