@@ -20,6 +20,7 @@ from crashlens.plans import profiles as R
 from crashlens.plans import sketches as S
 from crashlens.plans import timeseries as T
 from crashlens.sources import sinks
+from crashlens.streaming import jobs as J
 from crashlens.sources.tables import CrashTables
 
 
@@ -409,3 +410,53 @@ def vin_linked_crash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def crash_hotspot_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Twenty geographic crash hotspots."""
     return S.crash_hotspot_clusters(_tables(spark, base_dir).raw("crashes"))
+
+
+# Streams over arriving rows ------------------------------------------------------------
+# Each run streams the extract into a new folder until caught up and returns its table.
+
+
+def stream_ingest_crash_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest arriving crash reports, each distinct report once."""
+    return J.run_ingest_crash_reports(spark, base_dir, sinks.run_folder(spark, "stream_ingest_crash_reports"))
+
+
+def stream_current_crash_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current-state crash table kept up to date from arriving reports."""
+    return J.run_current_crash_state(spark, base_dir, sinks.run_folder(spark, "stream_current_crash_state"))
+
+
+def stream_crash_counts_by_county_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily crash counts per county, moving crashes when corrections arrive."""
+    return J.run_crash_counts_by_county_day(
+        spark, base_dir, sinks.run_folder(spark, "stream_crash_counts_by_county_day"))
+
+
+def stream_hourly_counts_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly crash counts per county, each hour closed after a two-day lateness bound."""
+    return J.run_hourly_counts_watermarked(
+        spark, base_dir, sinks.run_folder(spark, "stream_hourly_counts_watermarked"))
+
+
+def stream_fatal_crash_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Killed persons per crash from the arriving person rows; one alert per crash."""
+    _alerts, killed = J.run_fatal_crash_alerts(spark, base_dir, sinks.run_folder(spark, "stream_fatal_crash_alerts"))
+    return killed
+
+
+def stream_charge_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Arriving charges enriched with their vehicle's make, plate state and body style."""
+    units = _tables(spark, base_dir).raw("units")
+    return J.run_charge_enrichment(spark, base_dir, units, sinks.run_folder(spark, "stream_charge_enrichment"))
+
+
+def stream_dedup_persons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Arriving person rows with exact duplicates removed."""
+    return J.run_dedup_persons(spark, base_dir, sinks.run_folder(spark, "stream_dedup_persons"))
+
+
+def stream_running_deaths_by_county(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running totals of persons killed per county as person rows arrive."""
+    crashes = _tables(spark, base_dir).raw("crashes")
+    return J.run_running_deaths_by_county(
+        spark, base_dir, crashes, sinks.run_folder(spark, "stream_running_deaths_by_county"))

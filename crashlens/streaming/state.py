@@ -1,0 +1,102 @@
+"""Per-crash state kept across micro-batches with ``applyInPandasWithState``.
+
+Two small state machines, each keyed by CRASH_ID and holding only that crash's own
+state, so state is spread over the cluster by crash and a crash's rows never need to
+be together beyond one micro-batch:
+
+* the crash's current report: a report replaces the held one only if it ranks higher
+  (greater RPT_TS, then the tie-break columns, nulls lowest); each replacement is
+  emitted with the report it replaced, so downstream counts can move the crash;
+* the crash's distinct killed person rows: each newly seen distinct row raises the
+  crash's killed count, and the first one raises its alert.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+
+from crashlens.operators.reports import TIE_BREAK
+
+CRASH_COLUMNS = ("CRASH_ID", "CRASH_TS", "RPT_TS", "CNTY_ID", "CITY_NAME", "LATITUDE", "LONGITUDE",
+                 "CRASH_SPEED_LIMIT", "WTHR_COND_ID", "LIGHT_COND_ID")
+_TIMESTAMPS = ("CRASH_TS", "RPT_TS")
+_INTS = ("CRASH_ID", "CNTY_ID", "CRASH_SPEED_LIMIT")
+_RANK = ("RPT_TS",) + TIE_BREAK
+
+REPORT_CHANGE_SCHEMA = (
+    "CRASH_ID long, CRASH_TS timestamp_ntz, RPT_TS timestamp_ntz, CNTY_ID int, CITY_NAME string, "
+    "LATITUDE double, LONGITUDE double, CRASH_SPEED_LIMIT int, WTHR_COND_ID string, "
+    "LIGHT_COND_ID string, HAS_PREV boolean, PREV_CNTY_ID int, PREV_CRASH_TS timestamp_ntz")
+REPORT_STATE_SCHEMA = "best string"
+
+KILLED_CHANGE_SCHEMA = "CRASH_ID long, KILLED long, FIRST_ALERT boolean"
+KILLED_STATE_SCHEMA = "seen string"
+
+
+def _plain(value):
+    """A JSON-safe Python value: nulls to None, timestamps to epoch nanoseconds."""
+    if value is None or value is pd.NaT:
+        return None
+    if isinstance(value, pd.Timestamp):
+        return int(value.value)
+    if isinstance(value, float) and math.isnan(value):
+        return None
+    if hasattr(value, "item"):
+        value = value.item()
+        if isinstance(value, float) and math.isnan(value):
+            return None
+    return value
+
+
+def _canonical(value):
+    """Integral floats as ints, so a count read as 1.0 in one batch equals 1 in another."""
+    if isinstance(value, float) and value.is_integer():
+        return int(value)
+    return value
+
+
+def _rank_key(report: dict) -> tuple:
+    return tuple((0,) if report[c] is None else (1, report[c]) for c in _RANK)
+
+
+def _ts(value):
+    return pd.NaT if value is None else pd.Timestamp(value)
+
+
+def current_report_changes(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emit the crash's new current report when an arriving report outranks the held one."""
+    held = json.loads(state.get[0]) if state.exists else None
+    best = held
+    for pdf in batches:
+        for row in pdf.itertuples(index=False):
+            report = {c: _plain(getattr(row, c)) for c in CRASH_COLUMNS}
+            if best is None or _rank_key(report) > _rank_key(best):
+                best = report
+    if best is held:
+        return
+    state.update((json.dumps(best),))
+    out = {c: [_ts(best[c]) if c in _TIMESTAMPS else best[c]] for c in CRASH_COLUMNS}
+    out["HAS_PREV"] = [held is not None]
+    out["PREV_CNTY_ID"] = [None if held is None else held["CNTY_ID"]]
+    out["PREV_CRASH_TS"] = [pd.NaT if held is None else _ts(held["CRASH_TS"])]
+    frame = pd.DataFrame(out)
+    for c in _INTS + ("PREV_CNTY_ID",):
+        frame[c] = frame[c].astype("Int64")
+    yield frame
+
+
+def killed_row_changes(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Count the crash's distinct killed person rows; flag the first one seen."""
+    seen = set(json.loads(state.get[0])) if state.exists else set()
+    before = len(seen)
+    for pdf in batches:
+        for row in pdf.itertuples(index=False):
+            seen.add(json.dumps([_canonical(_plain(v)) for v in row], default=str))
+    if len(seen) == before:
+        return
+    state.update((json.dumps(sorted(seen)),))
+    yield pd.DataFrame({"CRASH_ID": [int(key[0])], "KILLED": [len(seen)], "FIRST_ALERT": [before == 0]})
