@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.models import classifiers as M
 from crashlens.operators import reports
 from crashlens.plans import analyses as A
 from crashlens.plans import builds as B
@@ -460,3 +461,24 @@ def stream_running_deaths_by_county(spark: SparkSession, base_dir: str) -> DataF
     crashes = _tables(spark, base_dir).raw("crashes")
     return J.run_running_deaths_by_county(
         spark, base_dir, crashes, sinks.run_folder(spark, "stream_running_deaths_by_county"))
+
+
+# Models ----------------------------------------------------------------------------------
+
+
+def person_fatality_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability of being killed for persons of odd crash ids, trained on even ones."""
+    t = _tables(spark, base_dir)
+    return M.person_fatality_model(t.persons, t.raw("units"), t.raw("crashes"))
+
+
+def hit_and_run_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability of hit and run for units of odd crash ids, trained on even ones."""
+    t = _tables(spark, base_dir)
+    return M.hit_and_run_model(t.units, t.raw("crashes"))
+
+
+def injury_severity_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted injury severity class for persons of odd crash ids."""
+    t = _tables(spark, base_dir)
+    return M.injury_severity_model(t.persons, t.raw("units"), t.raw("crashes"))
