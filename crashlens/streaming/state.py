@@ -15,12 +15,18 @@ from __future__ import annotations
 
 import json
 import math
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 
 from crashlens.operators.reports import TIE_BREAK
 
+# The functions below run in Python workers. Pickling this module by value ships them
+# with each task, so executors run them whether or not this package is installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CRASH_COLUMNS = ("CRASH_ID", "CRASH_TS", "RPT_TS", "CNTY_ID", "CITY_NAME", "LATITUDE", "LONGITUDE",
                  "CRASH_SPEED_LIMIT", "WTHR_COND_ID", "LIGHT_COND_ID")
 _TIMESTAMPS = ("CRASH_TS", "RPT_TS")
