@@ -14,10 +14,10 @@ lets a lost executor recompute from the last round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.operators.joins import skew_aware_join
+from crashlens.operators.joins import MIN_HEAVY_ROWS, heavy_keys, skew_aware_join
 
 MAX_ROUNDS = 64
 
@@ -28,31 +28,61 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.cache()
 
 
-def linked_components(pairs: DataFrame, node: str = "CRASH_ID", value: str = "VALUE") -> DataFrame:
+def linked_components(pairs: DataFrame, node: str = "CRASH_ID", value: str = "VALUE",
+                      heavy_fraction: float = 1e-4, min_heavy_rows: int = MIN_HEAVY_ROWS) -> DataFrame:
     """Component label (smallest node id of the component) for every node in ``pairs``.
 
     ``pairs`` holds (value, node) rows; nodes sharing a value are linked, and links
     chain. Returns (node, ``GROUP_ID``) for every node that occurs in ``pairs``.
+    Labels only ever decrease, so a round changed nothing exactly when the sum of the
+    labels stayed the same; that sum and the labels now shared by many nodes come from
+    one aggregate per round.
     """
     edges = _materialise(pairs.select(F.col(value).alias("_v"), F.col(node).alias("_n")).distinct())
-    labels = _materialise(edges.groupBy("_n").agg(F.col("_n").alias("_l")).select("_n", "_l"))
+    hot_values = heavy_keys(edges, "_v", heavy_fraction, min_heavy_rows)
+    labels = edges.select("_n").distinct().withColumn("_l", F.col("_n"))
+    hot_labels: list = []
+    previous = None
     for _ in range(MAX_ROUNDS):
-        value_label = (edges.join(labels, "_n").groupBy("_v").agg(F.min("_l").alias("_vl")))
-        spread = _materialise(
-            skew_aware_join(edges, value_label, "_v").groupBy("_n").agg(F.min("_vl").alias("_l")))
-        jumped = skew_aware_join(
-            spread.withColumnRenamed("_l", "_p"),
-            spread.select(F.col("_n").alias("_p"), F.col("_l").alias("_pl")), "_p")
-        new_labels = _materialise(jumped.select("_n", F.least("_p", "_pl").alias("_l")))
-        changed = new_labels.join(labels.withColumnRenamed("_l", "_old"), "_n").where(
-            F.col("_l") != F.col("_old")).limit(1).count()
-        labels = new_labels
-        if changed == 0:
+        # Spread: each node takes the smallest label among the nodes sharing a value.
+        value_label = edges.join(labels, "_n").groupBy("_v").agg(F.min("_l").alias("_vl"))
+        spread = (skew_aware_join(edges, value_label, "_v", heavy=hot_values)
+                  .groupBy("_n").agg(F.min("_vl").alias("_m")))
+        # Hook: each label (a root) takes the smallest spread label of the nodes it labels.
+        hooks = (labels.join(spread, "_n").groupBy(F.col("_l").alias("_n"))
+                 .agg(F.min("_m").alias("_h")))
+        hooked = spread.join(hooks, "_n", "left").select(
+            "_n", F.least("_m", F.coalesce("_h", "_m")).alias("_l"))
+        # Shortcut: jump twice towards the root.
+        labels = _materialise(_jump(_jump(hooked, hot_labels), hot_labels))
+        sizes = labels.groupBy("_l").agg(F.count(F.lit(1)).alias("_c"))
+        total, _nodes, hot_labels = _round_stats(sizes, heavy_fraction, min_heavy_rows)
+        if previous is not None and total == previous:
             break
+        previous = total
     return labels.select(F.col("_n").alias(node), F.col("_l").alias("GROUP_ID"))
 
 
-def component_sizes(labels: DataFrame, node: str = "CRASH_ID") -> DataFrame:
+def _jump(labels: DataFrame, hot_labels: list) -> DataFrame:
+    """Pointer jumping: every node takes the smaller of its label and its label's label."""
+    parents = labels.select(F.col("_n").alias("_p"), F.col("_l").alias("_pl"))
+    jumped = skew_aware_join(labels.withColumnRenamed("_l", "_p"), parents, "_p", "left", heavy=hot_labels)
+    return jumped.select("_n", F.least("_p", F.coalesce("_pl", "_p")).alias("_l"))
+
+
+def _round_stats(sizes: DataFrame, heavy_fraction: float, min_rows: int):
+    """(sum of all labels, number of nodes, labels held by a heavy share of the nodes)."""
+    nodes = F.sum("_c").over(Window.partitionBy())
+    shares = sizes.select("_l", "_c", (F.col("_c") / nodes).alias("_share"))
+    hot = (F.col("_share") >= heavy_fraction) & (F.col("_c") >= min_rows)
+    row = shares.agg(
+        F.sum(F.col("_l").cast("decimal(38,0)") * F.col("_c")).alias("_total"),
+        F.sum("_c").alias("_nodes"),
+        F.collect_list(F.when(hot, F.col("_l"))).alias("_hot")).first()
+    return row["_total"], row["_nodes"], list(row["_hot"])
+
+
+def component_sizes(labels: DataFrame, node: str = "CRASH_ID", min_heavy_rows: int = MIN_HEAVY_ROWS) -> DataFrame:
     """Add ``GROUP_SIZE``, the number of nodes sharing the row's ``GROUP_ID``."""
     sizes = labels.groupBy("GROUP_ID").agg(F.count(F.lit(1)).alias("GROUP_SIZE"))
-    return skew_aware_join(labels, sizes, "GROUP_ID").select(node, "GROUP_ID", "GROUP_SIZE")
+    return skew_aware_join(labels, sizes, "GROUP_ID", min_rows=min_heavy_rows).select(node, "GROUP_ID", "GROUP_SIZE")

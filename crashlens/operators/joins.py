@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,8 +36,26 @@ def join_small(large: DataFrame, small: DataFrame, on: Sequence[str], how: str =
     return large.join(renamed, cond, how).drop(*[f"_k_{c}" for c in on])
 
 
+# A key needs at least this many rows to count as heavy: below it, one task handles the
+# key's rows easily and a plain shuffle join is cheaper than splitting the join.
+MIN_HEAVY_ROWS = 100_000
+
+
+def heavy_keys(large: DataFrame, on: str, heavy_fraction: float = 1e-4,
+               min_rows: int = MIN_HEAVY_ROWS) -> list:
+    """Keys holding at least ``heavy_fraction`` of ``large``'s rows and at least
+    ``min_rows`` rows; there are at most ``1 / heavy_fraction`` of them."""
+    counts = large.where(F.col(on).isNotNull()).groupBy(on).agg(F.count(F.lit(1)).alias("_rows"))
+    total = F.sum("_rows").over(Window.partitionBy())
+    # The window runs over one row per distinct key, never over the raw rows.
+    shares = counts.select(on, "_rows", (F.col("_rows") / total).alias("_share"))
+    hot = shares.where((F.col("_share") >= heavy_fraction) & (F.col("_rows") >= min_rows))
+    return [r[0] for r in hot.select(on).collect()]
+
+
 def skew_aware_join(large: DataFrame, small: DataFrame, on: str, how: str = "inner",
-                    heavy_fraction: float = 1e-4) -> DataFrame:
+                    heavy_fraction: float = 1e-4, heavy: list | None = None,
+                    min_rows: int = MIN_HEAVY_ROWS) -> DataFrame:
     """Join on one key column where a few keys of ``large`` may hold much of its rows.
 
     Keys holding at least ``heavy_fraction`` of ``large``'s rows are heavy; there can be
@@ -45,21 +63,18 @@ def skew_aware_join(large: DataFrame, small: DataFrame, on: str, how: str = "inn
     bounded table and are broadcast, and heavy rows of ``large`` are joined where they
     lie, without a shuffle. All other keys use an ordinary shuffle join, in which no key
     is big. ``small`` should hold few rows per key (such as one label per key). ``how``
-    is ``inner`` or ``left``.
+    is ``inner`` or ``left``. Pass ``heavy`` to reuse keys found earlier.
     """
-    counts = large.where(F.col(on).isNotNull()).groupBy(on).agg(F.count(F.lit(1)).alias("_rows"))
-    total = large.count()
-    threshold = max(1, int(total * heavy_fraction))
-    # At most total / threshold <= 1 / heavy_fraction keys can pass: a bounded list.
-    heavy_keys = [r[0] for r in counts.where(F.col("_rows") >= threshold).select(on).collect()]
-    if not heavy_keys:
+    if heavy is None:
+        heavy = heavy_keys(large, on, heavy_fraction, min_rows)
+    if not heavy:
         return large.join(small, on, how)
     key_type = large.schema[on].dataType
-    heavy = large.sparkSession.createDataFrame([(k,) for k in heavy_keys], T.StructType(
-        [T.StructField(on, key_type, True)]))
-    heavy_small = small.join(F.broadcast(heavy), on, "left_semi")
-    heavy_large = large.join(F.broadcast(heavy), on, "left_semi")
-    light_large = large.join(F.broadcast(heavy), on, "left_anti")
-    light_small = small.join(F.broadcast(heavy), on, "left_anti")
+    heavy_df = F.broadcast(large.sparkSession.createDataFrame(
+        [(k,) for k in heavy], T.StructType([T.StructField(on, key_type, True)])))
+    heavy_small = small.join(heavy_df, on, "left_semi")
+    heavy_large = large.join(heavy_df, on, "left_semi")
+    light_large = large.join(heavy_df, on, "left_anti")
+    light_small = small.join(heavy_df, on, "left_anti")
     return light_large.join(light_small, on, how).unionByName(
         heavy_large.join(F.broadcast(heavy_small), on, how))

@@ -164,3 +164,32 @@ def test_hotspots_are_a_lloyd_fixed_point(spark, data_dir):
         mine = pts[nearest == i]
         assert np.allclose(mine.mean(axis=0), c[i], atol=1e-6)
     assert (d[np.arange(len(pts)), nearest] <= best + 1e-12).all()
+
+
+def test_components_with_every_hot_key_split_off(spark, data_dir):
+    """Forcing the broadcast path for hot values and labels gives the same groups."""
+    from crashlens.operators import graph
+    from crashlens.sources.tables import read_table
+    from pyspark.sql import functions as F
+
+    base = f"{data_dir}/odd"
+    units = read_table(spark, base, "units")
+    vin = F.upper(F.trim(F.col("VIN")))
+    pairs = units.where(F.col("VIN").isNotNull() & (vin != "")).select(vin.alias("VALUE"), "CRASH_ID")
+    labels = graph.linked_components(pairs, heavy_fraction=0.001, min_heavy_rows=1)
+    got = {r[0]: (r[1], r[2]) for r in graph.component_sizes(labels, min_heavy_rows=1)
+           .where(F.col("GROUP_SIZE") >= 2).collect()}
+    assert got == _components(pd.read_parquet(f"{base}/units.parquet"))
+
+
+def test_skew_aware_join_matches_a_plain_join(spark):
+    from crashlens.operators.joins import skew_aware_join
+
+    # Made-up keys: key 1 holds most rows, so it is split off and broadcast.
+    large = spark.createDataFrame([(1, i) for i in range(500)] + [(k, k) for k in range(2, 60)] + [(None, 0)],
+                                  "k int, x int")
+    small = spark.createDataFrame([(k, k * 10) for k in range(1, 40)], "k int, y int")
+    for how in ("inner", "left"):
+        plain = large.join(small, "k", how)
+        split = skew_aware_join(large, small, "k", how, heavy_fraction=0.1, min_rows=1)
+        assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
