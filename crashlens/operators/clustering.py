@@ -16,6 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MLLIB_ITERATIONS = 100
 MAX_REFINE = 100
 TOLERANCE = 1e-9
 
@@ -30,14 +31,14 @@ def nearest_centre(x: str, y: str, centres: list[tuple[float, float]]) -> Column
 def _means(points: DataFrame, x: str, y: str, centres: list[tuple[float, float]]) -> list[tuple]:
     assigned = points.select(nearest_centre(x, y, centres).alias("_c"), x, y)
     rows = assigned.groupBy("_c").agg(F.avg(x).alias("_x"), F.avg(y).alias("_y"),
-                                      F.count(F.lit(1)).alias("_n")).orderBy("_c").collect()
-    return [(r["_c"], r["_x"], r["_y"], r["_n"]) for r in rows]
+                                      F.count(F.lit(1)).alias("_n")).collect()
+    return sorted((r["_c"], r["_x"], r["_y"], r["_n"]) for r in rows)
 
 
 def kmeans_fixed_point(points: DataFrame, x: str, y: str, k: int, seed: int = 7) -> list[tuple]:
     """Centres (index, x, y, points) of a k-means partition that is a Lloyd fixed point."""
     vectors = VectorAssembler(inputCols=[x, y], outputCol="_features").transform(points.select(x, y))
-    model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=30).fit(vectors)
+    model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=MLLIB_ITERATIONS, tol=0.0).fit(vectors)
     centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
     means = _means(points, x, y, centres)
     for _ in range(MAX_REFINE):
