@@ -482,3 +482,19 @@ def injury_severity_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted injury severity class for persons of odd crash ids."""
     t = _tables(spark, base_dir)
     return M.injury_severity_model(t.persons, t.raw("units"), t.raw("crashes"))
+
+
+# Loading and writing -------------------------------------------------------------------
+
+
+def dedup_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The person extract with exact duplicate rows removed (whole-row comparison)."""
+    return _tables(spark, base_dir).persons
+
+
+def csv_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the two-wheeler VIN list as headered CSV and return what the files hold."""
+    path = f"{sinks.run_folder(spark, 'csv_sink')}/Analysis2"
+    result = A.two_wheelers(_tables(spark, base_dir).units)
+    sinks.write_csv(result, path)
+    return sinks.read_csv(spark, path, result.schema)

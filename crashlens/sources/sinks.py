@@ -28,17 +28,27 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/crashlens-runs/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+# Values are written and read exactly: Spark's CSV writer trims surrounding spaces unless
+# told not to, which would change codes such as "Positive " or " 75012".
+_EXACT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headered CSV, replacing whatever the folder held.
 
-    An empty result still gets a part file holding the header.
+    An empty result still gets a part file holding the header. Null is written as an
+    empty field and an empty string as a quoted empty field, so both read back as they
+    were.
     """
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").option("header", True).options(**_EXACT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headered CSV result back, every column as text."""
-    return spark.read.option("header", True).csv(path)
+def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a headered CSV result back; every column is text unless ``schema`` is given."""
+    reader = spark.read.option("header", True).options(**_EXACT)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

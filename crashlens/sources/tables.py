@@ -105,12 +105,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
-        reader = spark.read.option("header", True).option("inferSchema", infer_schema)
+        reader = (spark.read.option("header", True).option("inferSchema", infer_schema)
+                  .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
         df = reader.csv(path)
         if infer_schema and "DRVR_ZIP" in df.columns:
-            # Inference turns all-digit ZIP codes into numbers; re-read them as text.
-            text = spark.read.option("header", True).csv(path)
-            df = reader.schema(_with_text(df.schema, "DRVR_ZIP")).csv(path) if text else df
+            # Inference turns all-digit ZIP codes into numbers; read them as text instead.
+            df = reader.schema(_with_text(df.schema, "DRVR_ZIP")).csv(path)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     return apply_contract(df, name)
