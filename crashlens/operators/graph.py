@@ -14,7 +14,7 @@ lets a lost executor recompute from the last round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.operators.joins import MIN_HEAVY_ROWS, heavy_keys, skew_aware_join
@@ -40,7 +40,8 @@ def linked_components(pairs: DataFrame, node: str = "CRASH_ID", value: str = "VA
     """
     edges = _materialise(pairs.select(F.col(value).alias("_v"), F.col(node).alias("_n")).distinct())
     hot_values = heavy_keys(edges, "_v", heavy_fraction, min_heavy_rows)
-    labels = edges.select("_n").distinct().withColumn("_l", F.col("_n"))
+    labels = _materialise(edges.select("_n").distinct().withColumn("_l", F.col("_n")))
+    hot_threshold = max(min_heavy_rows, heavy_fraction * labels.count())
     hot_labels: list = []
     previous = None
     for _ in range(MAX_ROUNDS):
@@ -56,7 +57,7 @@ def linked_components(pairs: DataFrame, node: str = "CRASH_ID", value: str = "VA
         # Shortcut: jump twice towards the root.
         labels = _materialise(_jump(_jump(hooked, hot_labels), hot_labels))
         sizes = labels.groupBy("_l").agg(F.count(F.lit(1)).alias("_c"))
-        total, _nodes, hot_labels = _round_stats(sizes, heavy_fraction, min_heavy_rows)
+        total, hot_labels = _round_stats(sizes, hot_threshold)
         if previous is not None and total == previous:
             break
         previous = total
@@ -70,16 +71,12 @@ def _jump(labels: DataFrame, hot_labels: list) -> DataFrame:
     return jumped.select("_n", F.least("_p", F.coalesce("_pl", "_p")).alias("_l"))
 
 
-def _round_stats(sizes: DataFrame, heavy_fraction: float, min_rows: int):
-    """(sum of all labels, number of nodes, labels held by a heavy share of the nodes)."""
-    nodes = F.sum("_c").over(Window.partitionBy())
-    shares = sizes.select("_l", "_c", (F.col("_c") / nodes).alias("_share"))
-    hot = (F.col("_share") >= heavy_fraction) & (F.col("_c") >= min_rows)
-    row = shares.agg(
+def _round_stats(sizes: DataFrame, hot_threshold: float):
+    """(sum of all labels, labels held by at least ``hot_threshold`` nodes)."""
+    row = sizes.agg(
         F.sum(F.col("_l").cast("decimal(38,0)") * F.col("_c")).alias("_total"),
-        F.sum("_c").alias("_nodes"),
-        F.collect_list(F.when(hot, F.col("_l"))).alias("_hot")).first()
-    return row["_total"], row["_nodes"], list(row["_hot"])
+        F.collect_list(F.when(F.col("_c") >= hot_threshold, F.col("_l"))).alias("_hot")).first()
+    return row["_total"], list(row["_hot"])
 
 
 def component_sizes(labels: DataFrame, node: str = "CRASH_ID", min_heavy_rows: int = MIN_HEAVY_ROWS) -> DataFrame:

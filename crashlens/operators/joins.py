@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,12 +45,10 @@ def heavy_keys(large: DataFrame, on: str, heavy_fraction: float = 1e-4,
                min_rows: int = MIN_HEAVY_ROWS) -> list:
     """Keys holding at least ``heavy_fraction`` of ``large``'s rows and at least
     ``min_rows`` rows; there are at most ``1 / heavy_fraction`` of them."""
+    total = large.count()
+    threshold = max(min_rows, heavy_fraction * total)
     counts = large.where(F.col(on).isNotNull()).groupBy(on).agg(F.count(F.lit(1)).alias("_rows"))
-    total = F.sum("_rows").over(Window.partitionBy())
-    # The window runs over one row per distinct key, never over the raw rows.
-    shares = counts.select(on, "_rows", (F.col("_rows") / total).alias("_share"))
-    hot = shares.where((F.col("_share") >= heavy_fraction) & (F.col("_rows") >= min_rows))
-    return [r[0] for r in hot.select(on).collect()]
+    return [r[0] for r in counts.where(F.col("_rows") >= threshold).select(on).collect()]
 
 
 def skew_aware_join(large: DataFrame, small: DataFrame, on: str, how: str = "inner",
