@@ -248,3 +248,71 @@ def person_vehicles(persons: DataFrame, units: DataFrame) -> DataFrame:
     p = persons.select(*PERSON_VEHICLE_PERSON_COLS)
     u = units.select(*UNIT_KEY, *PERSON_VEHICLE_UNIT_COLS)
     return p.join(u, UNIT_KEY, "left").select(*PERSON_VEHICLE_PERSON_COLS, *PERSON_VEHICLE_UNIT_COLS)
+
+
+def contributing_factor_fatality(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """Units and fatal units per contributing factor, factors normalised for case and spacing.
+
+    A unit cites a factor when either factor column holds it after trimming, collapsing
+    inner white space and upper-casing; citing it in both columns counts once. Blank and
+    null factors are skipped. A fatal unit has a person row with DEATH_CNT = 1.
+    """
+    factors = units.select(*UNIT_KEY, F.explode(F.array(
+        X.normalise_text("CONTRIB_FACTR_1_ID"), X.normalise_text("CONTRIB_FACTR_2_ID"))).alias("FACTOR"))
+    cited = factors.where(F.col("FACTOR").isNotNull() & (F.col("FACTOR") != "")).distinct()
+    out = (cited.join(_fatal_units(persons), UNIT_KEY, "left").groupBy("FACTOR")
+           .agg(F.count(F.lit(1)).alias("UNITS"), F.count("_fatal").alias("FATAL_UNITS")))
+    return out.withColumn("FATAL_SHARE", F.col("FATAL_UNITS") / F.col("UNITS"))
+
+
+# Report fields whose corrections are audited, in report order.
+CORRECTABLE_FIELDS = ("CRASH_TS", "CNTY_ID", "CITY_NAME", "LATITUDE", "LONGITUDE",
+                      "CRASH_SPEED_LIMIT", "WTHR_COND_ID", "LIGHT_COND_ID")
+
+
+def report_correction_fields(crashes: DataFrame) -> DataFrame:
+    """How often corrected re-reports change each field, first report against current.
+
+    Only crashes with at least two distinct reports count. One row per field:
+    CHANGED, the crashes whose current report differs from the first in that field
+    (null and a value differ; null and null do not), and CHANGED_SHARE of re-reported
+    crashes.
+    """
+    distinct = crashes.dropDuplicates()
+    rereported = (distinct.groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("_reports"))
+                  .where(F.col("_reports") >= 2).select("CRASH_ID"))
+    subset = distinct.join(rereported, "CRASH_ID", "left_semi")
+    first = reports.first_reports(subset).select("CRASH_ID", *[F.col(c).alias(f"_f_{c}") for c in CORRECTABLE_FIELDS])
+    last = reports.current_reports(subset).select("CRASH_ID", *CORRECTABLE_FIELDS)
+    pairs = first.join(last, "CRASH_ID")
+    changed = [P.count_if(~F.col(c).eqNullSafe(F.col(f"_f_{c}"))).alias(c) for c in CORRECTABLE_FIELDS]
+    wide = pairs.agg(F.count(F.lit(1)).alias("_crashes"), *changed)
+    stacked = wide.select("_crashes", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("FIELD"), F.col(c).alias("CHANGED")) for c in CORRECTABLE_FIELDS])).alias("_f"))
+    return stacked.select("_f.FIELD", "_f.CHANGED",
+                          (F.col("_f.CHANGED") / F.col("_crashes")).alias("CHANGED_SHARE"))
+
+
+# Driver ZIP formats, tested in this order: (class, pattern on the stored text).
+ZIP_FORMATS = (
+    ("ALL_ZEROS", r"^0{5}$"),
+    ("FIVE_DIGIT", r"^[0-9]{5}$"),
+    ("ZIP_PLUS_FOUR", r"^[0-9]{5}-[0-9]{4}$"),
+    ("PADDED", r"^\s+[0-9]{5}\s*$|^[0-9]{5}\s+$"),
+    ("FOUR_DIGIT", r"^[0-9]{4}$"),
+)
+
+
+def zip_format_audit(persons: DataFrame) -> DataFrame:
+    """Person rows and distinct ZIP texts per driver-ZIP format class.
+
+    Classes: ALL_ZEROS, FIVE_DIGIT, ZIP_PLUS_FOUR, PADDED (white space around five digits),
+    FOUR_DIGIT, OTHER for any other text, and MISSING for null.
+    """
+    zip_code = F.col("DRVR_ZIP")
+    cls = F.when(zip_code.isNull(), F.lit("MISSING"))
+    for name, pattern in ZIP_FORMATS:
+        cls = cls.when(zip_code.rlike(pattern), F.lit(name))
+    cls = cls.otherwise(F.lit("OTHER"))
+    return persons.groupBy(cls.alias("ZIP_FORMAT")).agg(
+        F.count(F.lit(1)).alias("PERSONS"), F.count_distinct("DRVR_ZIP").alias("ZIP_CODES"))

@@ -498,3 +498,22 @@ def csv_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     result = A.two_wheelers(_tables(spark, base_dir).units)
     sinks.write_csv(result, path)
     return sinks.read_csv(spark, path, result.schema)
+
+
+# Further crash questions -----------------------------------------------------------------
+
+
+def contributing_factor_fatality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units and fatal units per normalised contributing factor."""
+    t = _tables(spark, base_dir)
+    return R.contributing_factor_fatality(t.raw("units"), t.raw("primary_person"))
+
+
+def report_correction_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often corrected re-reports change each crash report field."""
+    return R.report_correction_fields(_tables(spark, base_dir).raw("crashes"))
+
+
+def zip_format_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Person rows per driver-ZIP format class (five digits, ZIP+4, padded, ...)."""
+    return R.zip_format_audit(_tables(spark, base_dir).raw("primary_person"))
