@@ -434,7 +434,7 @@ def stream_crash_counts_by_county_day(spark: SparkSession, base_dir: str) -> Dat
 
 
 def stream_hourly_counts_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hourly crash counts per county, each hour closed after a two-day lateness bound."""
+    """Hourly crash counts per county, each hour closed once reports are 30 days late."""
     return J.run_hourly_counts_watermarked(
         spark, base_dir, sinks.run_folder(spark, "stream_hourly_counts_watermarked"))
 

@@ -107,7 +107,7 @@ def run_crash_counts_by_county_day(spark: SparkSession, source_dir: str, out_dir
 # Windowed counts with a lateness bound ---------------------------------------------------
 
 
-def hourly_counts_watermarked(crashes: DataFrame, lateness: str = "2 days") -> DataFrame:
+def hourly_counts_watermarked(crashes: DataFrame, lateness: str = "30 days") -> DataFrame:
     """Crashes per county and hour of CRASH_TS, each hour closed once ``lateness`` passed.
 
     The watermark trails the latest CRASH_TS seen by ``lateness``; a report whose crash
@@ -123,7 +123,7 @@ def hourly_counts_watermarked(crashes: DataFrame, lateness: str = "2 days") -> D
 
 
 def run_hourly_counts_watermarked(spark: SparkSession, source_dir: str, out_dir: str,
-                                  lateness: str = "2 days", max_files_per_trigger: int | None = None) -> DataFrame:
+                                  lateness: str = "30 days", max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the watermarked hourly counts; return the closed hours written so far."""
     sink, ckpt = _paths(out_dir)
     stream = stream_table(spark, source_dir, "crashes", max_files_per_trigger=max_files_per_trigger)
