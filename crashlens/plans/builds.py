@@ -68,12 +68,23 @@ _UNIT_CHILDREN = ("primary_person", "charges", "endorsements", "restrictions")
 _CRASH_CHILDREN = ("units", "damages")
 
 
-def flag_rule_breaks(name: str, df: DataFrame, crashes: DataFrame, units: DataFrame) -> DataFrame:
+def known_keys(crashes: DataFrame, units: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct crash ids of ``crashes`` and distinct unit keys of ``units``, each
+    computed once and materialised, for the orphan checks of every child table."""
+    crash_keys = crashes.select("CRASH_ID").distinct().withColumn("_known", F.lit(True))
+    unit_keys = units.select("CRASH_ID", "UNIT_NBR").distinct().withColumn("_known", F.lit(True))
+    if crashes.sparkSession.sparkContext.getCheckpointDir():
+        return crash_keys.checkpoint(eager=True), unit_keys.checkpoint(eager=True)
+    return crash_keys.cache(), unit_keys.cache()
+
+
+def flag_rule_breaks(name: str, df: DataFrame, crash_keys: DataFrame, unit_keys: DataFrame) -> DataFrame:
     """``df`` with ``RULES``, the array of rules each row breaks (empty when none).
 
     Key rules: a null key part (KEY_NULL), UNIT_NBR or PRSN_NBR below 1, and orphans:
     units and damages rows without a crashes row, persons, charges, endorsements and
     restrictions rows without a units row. A null key never counts as an orphan.
+    ``crash_keys`` and ``unit_keys`` come from :func:`known_keys`.
     """
     cols = df.columns
     checks = []
@@ -87,12 +98,10 @@ def flag_rule_breaks(name: str, df: DataFrame, crashes: DataFrame, units: DataFr
     if name in ("primary_person", "charges"):
         checks.append(F.when(F.col("PRSN_NBR") < 1, F.lit(PRSN_NBR_RANGE)))
     if name in _CRASH_CHILDREN:
-        known = crashes.select("CRASH_ID").distinct().withColumn("_known", F.lit(True))
-        df = df.join(known, "CRASH_ID", "left")
+        df = df.join(crash_keys, "CRASH_ID", "left")
         checks.append(F.when(F.col("CRASH_ID").isNotNull() & F.col("_known").isNull(), F.lit(ORPHAN_CRASH)))
     if name in _UNIT_CHILDREN:
-        known = units.select("CRASH_ID", "UNIT_NBR").distinct().withColumn("_known", F.lit(True))
-        df = df.join(known, ["CRASH_ID", "UNIT_NBR"], "left")
+        df = df.join(unit_keys, ["CRASH_ID", "UNIT_NBR"], "left")
         checks.append(F.when(F.col("CRASH_ID").isNotNull() & F.col("UNIT_NBR").isNotNull()
                              & F.col("_known").isNull(), F.lit(ORPHAN_UNIT)))
     rules = F.array_compact(F.array(*checks)) if checks else F.array().cast("array<string>")
@@ -111,9 +120,10 @@ def validate_crash_extracts(spark: SparkSession, input_dir: str, output_dir: str
     raws = {name: read_table(spark, input_dir, name, fmt) for name in tables}
     crashes = raws["crashes"] if "crashes" in raws else read_table(spark, input_dir, "crashes", fmt)
     units = raws["units"] if "units" in raws else read_table(spark, input_dir, "units", fmt)
+    crash_keys, unit_keys = known_keys(crashes, units)
     summaries = []
     for name, df in raws.items():
-        flagged = flag_rule_breaks(name, df, crashes, units).withColumn("TABLE_NAME", F.lit(name))
+        flagged = flag_rule_breaks(name, df, crash_keys, unit_keys).withColumn("TABLE_NAME", F.lit(name))
         status = F.when(F.size("RULES") > 0, F.lit(QUARANTINE)).otherwise(F.lit(VALID))
         path = f"{output_dir}/{name}"
         sinks.write_parquet(flagged.withColumn("STATUS", status), path, partition_by=["STATUS"])

@@ -29,6 +29,14 @@ def _paths(out_dir: str) -> tuple[str, str]:
     return f"{out_dir}/table", f"{out_dir}/_checkpoint"
 
 
+def _static(df: DataFrame) -> DataFrame:
+    """Materialise the static side of a stream-static join once, so micro-batches read
+    it instead of recomputing it from the raw extract every time."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.cache()
+
+
 def _as_timestamp(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast("timestamp").alias(c) if t == "timestamp_ntz" else F.col(c)
                        for c, t in df.dtypes])
@@ -158,22 +166,31 @@ CHARGE_COLUMNS = ("CRASH_ID", "UNIT_NBR", "PRSN_NBR", "CHARGE", "CITATION_NBR")
 UNIT_ENRICHMENT = ("VEH_MAKE_ID", "VEH_LIC_STATE_ID", "VEH_BODY_STYL_ID")
 
 
-def enrich_charges(charges: DataFrame, units: DataFrame) -> DataFrame:
+def unit_lookup(units: DataFrame) -> DataFrame:
+    """The unit attributes charges are enriched with, from de-duplicated unit rows."""
+    return units.dropDuplicates().select(*UNIT_KEY, *UNIT_ENRICHMENT)
+
+
+def enrich_charges(charges: DataFrame, lookup: DataFrame) -> DataFrame:
     """Each arriving charge with make, plate state and body style of its unit rows."""
-    u = units.dropDuplicates().select(*UNIT_KEY, *UNIT_ENRICHMENT)
-    return charges.select(*CHARGE_COLUMNS).join(u, UNIT_KEY, "left").select(*CHARGE_COLUMNS, *UNIT_ENRICHMENT)
+    return charges.select(*CHARGE_COLUMNS).join(lookup, UNIT_KEY, "left").select(*CHARGE_COLUMNS, *UNIT_ENRICHMENT)
 
 
 def run_charge_enrichment(spark: SparkSession, source_dir: str, units: DataFrame, out_dir: str) -> DataFrame:
     """Append enriched charges to a durable table; return it."""
     sink, ckpt = _paths(out_dir)
-    run_until_caught_up(enrich_charges(stream_table(spark, source_dir, "charges"), units), sink, ckpt)
+    lookup = _static(unit_lookup(units))
+    run_until_caught_up(enrich_charges(stream_table(spark, source_dir, "charges"), lookup), sink, ckpt)
     return read_sink(spark, sink)
 
 
-def killed_with_county(persons: DataFrame, crashes: DataFrame) -> DataFrame:
+def crash_counties(crashes: DataFrame) -> DataFrame:
+    """County of each crash's current report."""
+    return reports.current_reports(crashes).select("CRASH_ID", "CNTY_ID")
+
+
+def killed_with_county(persons: DataFrame, counties: DataFrame) -> DataFrame:
     """Distinct killed person rows as they arrive, with the county of their crash."""
-    counties = reports.current_reports(crashes).select("CRASH_ID", "CNTY_ID")
     killed = persons.where(P.is_killed()).dropDuplicates()
     return killed.join(counties, "CRASH_ID", "left").select("CRASH_ID", "CNTY_ID")
 
@@ -182,5 +199,6 @@ def run_running_deaths_by_county(spark: SparkSession, source_dir: str, crashes:
                                  out_dir: str) -> DataFrame:
     """Keep running totals of persons killed per county; return the totals."""
     sink, ckpt = _paths(out_dir)
-    run_until_caught_up(killed_with_county(stream_table(spark, source_dir, "primary_person"), crashes), sink, ckpt)
+    counties = _static(crash_counties(crashes))
+    run_until_caught_up(killed_with_county(stream_table(spark, source_dir, "primary_person"), counties), sink, ckpt)
     return read_sink(spark, sink).groupBy("CNTY_ID").agg(F.count(F.lit(1)).alias("KILLED"))
