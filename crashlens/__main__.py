@@ -1,7 +1,7 @@
 """Run the crash report job from the command line.
 
-    spark-submit -m crashlens --input /data/extract --output /results/run-1 \
-        [--format csv] [--analyses two_wheelers,speeding_makes]
+    spark-submit --py-files crashlens.zip crashlens/__main__.py --input /data/extract \
+        --output /results/run-1 [--format csv] [--analyses two_wheelers,speeding_makes]
 
 or, without spark-submit, ``python -m crashlens ...`` (a local session). The input folder
 holds ``primary_person``, ``units``, ``charges`` and ``damages`` as ``<name>.parquet`` or
