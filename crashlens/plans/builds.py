@@ -8,6 +8,7 @@ steps after it share one scan instead of repeating the de-duplication shuffle.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -245,8 +246,9 @@ def crash_report_job(spark: SparkSession, input_dir: str, output_dir: str,
     """Run the listed analyses in order and write each to ``<output_dir>/Analysis<N>``.
 
     Unknown names fail the job before anything is read or written. The four extracts
-    are de-duplicated once and written to ``work_dir`` (default
-    ``<output_dir>/_clean_tables``), and every analysis reads those clean tables. Each
+    are de-duplicated once and written to ``work_dir`` (default: a new folder under
+    ``<output_dir>/_clean_tables`` for each run), and every analysis reads those clean
+    tables. Each
     result is written once as headered CSV, replacing earlier output of that analysis,
     and its row count is taken from the written files. Returns (RUN_ORDER, ANALYSIS,
     ROW_COUNT), one row per list entry.
@@ -255,7 +257,7 @@ def crash_report_job(spark: SparkSession, input_dir: str, output_dir: str,
     unknown = [a for a in analyses if a not in ANALYSES]
     if unknown:
         raise ValueError(f"unknown analyses {unknown}; known: {', '.join(ANALYSES)}")
-    work_dir = work_dir or f"{output_dir}/_clean_tables"
+    work_dir = work_dir or f"{output_dir}/_clean_tables/{uuid.uuid4().hex}"
     load_crash_tables(spark, input_dir, work_dir, fmt)
     tables = clean_tables(spark, work_dir)
     counts = []

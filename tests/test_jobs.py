@@ -43,6 +43,14 @@ def test_report_job_runs_a_listed_name_twice_and_rejects_unknown_names(spark, da
     assert report[0][2] == report[1][2]
 
 
+def test_report_job_replaces_the_output_of_an_earlier_run(spark, data_dir, scratch):
+    out = f"{scratch}/out"
+    builds.crash_report_job(spark, f"{data_dir}/sf0.01", out, ["two_wheelers"])
+    report = builds.crash_report_job(spark, f"{data_dir}/sf0.001", out, ["two_wheelers"]).collect()
+    written = sinks.read_csv(spark, f"{out}/Analysis2").count()
+    assert report[0]["ROW_COUNT"] == written == queries.two_wheelers(spark, f"{data_dir}/sf0.001").count()
+
+
 def test_empty_result_keeps_its_header(spark, scratch):
     df = spark.createDataFrame([], "CRASH_ID long, NO_OF_MALES_KILLED long")
     sinks.write_csv(df, f"{scratch}/empty")
