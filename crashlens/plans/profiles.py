@@ -316,3 +316,32 @@ def zip_format_audit(persons: DataFrame) -> DataFrame:
     cls = cls.otherwise(F.lit("OTHER"))
     return persons.groupBy(cls.alias("ZIP_FORMAT")).agg(
         F.count(F.lit(1)).alias("PERSONS"), F.count_distinct("DRVR_ZIP").alias("ZIP_CODES"))
+
+
+def ejection_outcomes_by_body_style(persons: DataFrame, units: DataFrame) -> DataFrame:
+    """Person-unit pairs per (body style, ejection code): killed and incapacitated counts.
+
+    Compares outcomes of ejected and not ejected occupants within each body style; codes
+    compare exactly and nulls are values of their own.
+    """
+    incapacitated = F.col("PRSN_INJRY_SEV_ID") == "INCAPACITATING INJURY"
+    per_unit = _per_unit(persons, "PRSN_EJCT_ID", _killed=P.is_killed(), _incap=incapacitated)
+    out = (units.select(*UNIT_KEY, "VEH_BODY_STYL_ID").join(per_unit, UNIT_KEY)
+           .groupBy("VEH_BODY_STYL_ID", "PRSN_EJCT_ID")
+           .agg(F.sum("_n").cast("long").alias("PERSONS"), F.sum("_killed").cast("long").alias("KILLED"),
+                F.sum("_incap").cast("long").alias("INCAPACITATED")))
+    return out.withColumn("KILL_RATE", F.col("KILLED") / F.col("PERSONS"))
+
+
+def citation_reuse(charges: DataFrame) -> DataFrame:
+    """Citation numbers found on charges of more than one crash (a data-quality audit).
+
+    One row per non-null CITATION_NBR, compared exactly, with at least two distinct
+    CRASH_IDs: the number of crashes and of charge rows carrying it, and the first and
+    last crash id.
+    """
+    cited = charges.where(F.col("CITATION_NBR").isNotNull())
+    return (cited.groupBy("CITATION_NBR")
+            .agg(F.count_distinct("CRASH_ID").alias("N_CRASHES"), F.count(F.lit(1)).alias("N_CHARGES"),
+                 F.min("CRASH_ID").alias("FIRST_CRASH_ID"), F.max("CRASH_ID").alias("LAST_CRASH_ID"))
+            .where(F.col("N_CRASHES") >= 2))

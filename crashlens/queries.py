@@ -517,3 +517,14 @@ def report_correction_fields(spark: SparkSession, base_dir: str) -> DataFrame:
 def zip_format_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Person rows per driver-ZIP format class (five digits, ZIP+4, padded, ...)."""
     return R.zip_format_audit(_tables(spark, base_dir).raw("primary_person"))
+
+
+def ejection_outcomes_by_body_style(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deaths and incapacitating injuries of ejected and not ejected persons per body style."""
+    t = _tables(spark, base_dir)
+    return R.ejection_outcomes_by_body_style(t.persons, t.units)
+
+
+def citation_reuse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Citation numbers that appear on charges of more than one crash."""
+    return R.citation_reuse(_tables(spark, base_dir).charges)
