@@ -104,3 +104,19 @@ def test_validation_splits_every_row(spark, data_dir, scratch):
         bad = builds.quarantined_rows(spark, out, name)
         assert good.count() + bad.count() == total
         assert bad.where(F.size("RULES") == 0).count() == 0
+
+
+def test_report_job_from_csv_extracts_matches_parquet(spark, data_dir, scratch):
+    csv_dir = f"{scratch}/csv"
+    _csv_copy(data_dir, "odd", csv_dir)
+    from_csv = builds.crash_report_job(spark, csv_dir, f"{scratch}/a", fmt="csv").collect()
+    from_parquet = builds.crash_report_job(spark, f"{data_dir}/odd", f"{scratch}/b").collect()
+    assert [tuple(r) for r in from_csv] == [tuple(r) for r in from_parquet]
+    for number in range(1, 11):
+        a = sinks.read_csv(spark, f"{scratch}/a/Analysis{number}")
+        b = sinks.read_csv(spark, f"{scratch}/b/Analysis{number}")
+        if number in (5, 8, 10):
+            # Top-k answers: equal content, order by the measure then the key.
+            assert a.collect() == b.collect()
+        else:
+            assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
