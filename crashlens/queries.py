@@ -528,3 +528,8 @@ def ejection_outcomes_by_body_style(spark: SparkSession, base_dir: str) -> DataF
 def citation_reuse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Citation numbers that appear on charges of more than one crash."""
     return R.citation_reuse(_tables(spark, base_dir).charges)
+
+
+def stream_late_report_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly report arrivals per county and the share arriving over 30 days late."""
+    return J.run_late_report_monitor(spark, base_dir, sinks.run_folder(spark, "stream_late_report_monitor"))

@@ -139,6 +139,31 @@ def run_hourly_counts_watermarked(spark: SparkSession, source_dir: str, out_dir:
     return read_sink(spark, sink)
 
 
+def late_report_monitor(crashes: DataFrame, late_hours: float = 720.0, lateness: str = "1 day") -> DataFrame:
+    """Weekly arrivals of crash reports per county and how many came over 30 days late.
+
+    Event time is the report's arrival (RPT_TS), so the watermark follows the stream
+    itself and each Monday-to-Sunday week is emitted once, final, when the stream has
+    moved ``lateness`` past its end. Exact duplicate reports are counted once.
+    """
+    arrived = crashes.withColumn("ARRIVED", F.col("RPT_TS").cast("timestamp"))
+    distinct = arrived.withWatermark("ARRIVED", lateness).dropDuplicatesWithinWatermark()
+    late = F.timestamp_diff("MICROSECOND", F.col("CRASH_TS"), F.col("RPT_TS")) > late_hours * 3_600_000_000
+    weekly = distinct.groupBy(F.window("ARRIVED", "7 days", startTime="4 days"), "CNTY_ID").agg(
+        F.count(F.lit(1)).alias("REPORTS"), F.count(F.when(late, F.lit(1))).alias("LATE_REPORTS"))
+    return weekly.select("CNTY_ID", F.col("window.start").alias("WEEK_START"), F.col("window.end").alias("WEEK_END"),
+                         "REPORTS", "LATE_REPORTS", (F.col("LATE_REPORTS") / F.col("REPORTS")).alias("LATE_SHARE"))
+
+
+def run_late_report_monitor(spark: SparkSession, source_dir: str, out_dir: str,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the weekly late-report monitor; return the closed weeks written so far."""
+    sink, ckpt = _paths(out_dir)
+    stream = stream_table(spark, source_dir, "crashes", max_files_per_trigger=max_files_per_trigger)
+    run_until_caught_up(late_report_monitor(stream), sink, ckpt)
+    return read_sink(spark, sink)
+
+
 # Fatal-crash alerts ----------------------------------------------------------------------
 
 

@@ -98,3 +98,20 @@ def test_watermarked_hours_are_closed_once_and_never_overcount(spark, data_dir,
     assert hours
     for county, start, _end, n in hours:
         assert 1 <= n <= truth[(county, start.replace(tzinfo=None))]
+
+
+def test_late_report_monitor_closed_weeks_are_exact(spark, data_dir, scratch):
+    source = f"{data_dir}/sf0.01"
+    landing = f"{scratch}/land"
+    _land(source, "crashes", landing, range(0, 4), 4, "RPT_TS")
+    weeks = jobs.run_late_report_monitor(spark, landing, f"{scratch}/out", 1).collect()
+    _, exact = duckdb_rows(source, """
+        WITH d AS (SELECT DISTINCT * FROM crashes)
+        SELECT CNTY_ID, time_bucket(INTERVAL 7 DAY, RPT_TS, TIMESTAMP '1970-01-05') AS w, count(*),
+               count(*) FILTER (WHERE epoch_us(RPT_TS) - epoch_us(CRASH_TS) > 720 * 3600000000)
+        FROM d GROUP BY 1, 2""")
+    truth = {(c, w): (n, late) for c, w, n, late in exact}
+    assert len(weeks) > len(truth) / 2
+    for county, start, _end, n, late, share in weeks:
+        assert (n, late) == truth[(county, start.replace(tzinfo=None))]
+        assert abs(share - late / n) < 1e-12
