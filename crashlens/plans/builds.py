@@ -154,41 +154,67 @@ def quarantined_rows(spark: SparkSession, output_dir: str, name: str) -> DataFra
 class CrashStateTable:
     """A durable current-state crash table keyed by CRASH_ID, updated by merging batches.
 
-    Each merge writes a complete new version folder (``v00001``, ``v00002``, ...) and then
-    records it in a small version log; readers take the newest logged version, so a merge
-    that fails half-way leaves the table as it was. Merging keeps, per crash, the report
-    with the greatest RPT_TS (ties settled on the other columns), which makes a merge
-    idempotent and order-independent: re-applying a batch changes nothing and an older
-    report never replaces a newer one.
+    Crashes are grouped into buckets of ``bucket_width`` consecutive ids. A merge reads
+    only the buckets its batch touches, merges them with the batch and writes them as a
+    new version folder (``v00001``, ``v00002``, ...), partitioned by bucket; a small log
+    then records (bucket, version) for each bucket written. Readers take each bucket's
+    newest logged version, so a merge costs the size of the buckets it touches, not of the
+    whole table, and a merge that fails half-way leaves the table as it was. Merging
+    keeps, per crash, the report with the greatest RPT_TS (ties settled on the other
+    columns), which makes it idempotent and order-independent: re-applying a batch changes
+    nothing and an older report never replaces a newer one.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, bucket_width: int = 100_000):
         self.spark = spark
         self.path = path.rstrip("/")
         self.log_path = f"{self.path}/_versions"
+        self.bucket_width = bucket_width
 
-    def latest_version(self) -> int:
+    def _log(self) -> DataFrame | None:
         try:
-            row = self.spark.read.parquet(self.log_path).agg(F.max("VERSION")).first()
+            return self.spark.read.parquet(self.log_path)
         except Exception as err:  # the log does not exist before the first merge
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return 0
+                return None
             raise
-        return int(row[0] or 0)
 
-    def current(self) -> DataFrame | None:
-        version = self.latest_version()
-        if version == 0:
+    def latest_version(self) -> int:
+        log = self._log()
+        return 0 if log is None else int(log.agg(F.max("VERSION")).first()[0] or 0)
+
+    def _bucket_versions(self, buckets: list[int] | None = None) -> dict[int, int]:
+        # One row per bucket: bounded by the id range over the bucket width, not by rows.
+        log = self._log()
+        if log is None:
+            return {}
+        if buckets is not None:
+            log = log.where(F.col("BUCKET").isin(buckets))
+        return {r[0]: r[1] for r in log.groupBy("BUCKET").agg(F.max("VERSION")).collect()}
+
+    def _read(self, versions: dict[int, int]) -> DataFrame | None:
+        if not versions:
             return None
-        return self.spark.read.parquet(f"{self.path}/v{version:05d}")
+        paths = [f"{self.path}/v{v:05d}/BUCKET={b}" for b, v in sorted(versions.items())]
+        return self.spark.read.parquet(*paths)
+
+    def current(self) -> DataFrame | None:
+        """The current-state table, or None before the first merge."""
+        return self._read(self._bucket_versions())
 
     def merge(self, batch: DataFrame) -> int:
         """Upsert ``batch`` and return the new version number."""
-        current = self.current()
-        merged = reports.current_reports(batch) if current is None else reports.merge_reports(current, batch)
+        bucket = F.floor(F.col("CRASH_ID") / self.bucket_width).cast("long")
+        incoming = reports.current_reports(batch)
+        if self.spark.sparkContext.getCheckpointDir():
+            incoming = incoming.checkpoint(eager=True)
+        touched = [r[0] for r in incoming.select(bucket.alias("b")).distinct().collect()]
+        existing = self._read(self._bucket_versions(touched))
+        merged = incoming if existing is None else reports.merge_reports(existing, incoming)
         version = self.latest_version() + 1
-        sinks.write_parquet(merged, f"{self.path}/v{version:05d}")
-        log = self.spark.createDataFrame([(version,)], "VERSION int")
+        sinks.write_parquet(merged.withColumn("BUCKET", bucket), f"{self.path}/v{version:05d}",
+                            partition_by=["BUCKET"])
+        log = self.spark.createDataFrame([(int(b), version) for b in touched], "BUCKET long, VERSION int")
         log.write.mode("append").parquet(self.log_path)
         return version
 

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from crashlens import queries
 from crashlens.plans import builds
+from crashlens.plans.sql import reference_sql
 from crashlens.sources import sinks
 from crashlens.sources.tables import ANALYSIS_TABLES, read_table
 
+from compare import assert_same_rows, duckdb_rows
+
 
 def _csv_copy(data_dir: str, folder: str, target: str) -> None:
     """Write the four analysis extracts as headered CSV files with shuffled column order."""
@@ -120,3 +123,17 @@ def test_report_job_from_csv_extracts_matches_parquet(spark, data_dir, scratch):
             assert a.collect() == b.collect()
         else:
             assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_current_state_merges_rewrite_only_touched_buckets(spark, data_dir, scratch):
+    base = f"{data_dir}/odd"
+    crashes = read_table(spark, base, "crashes")
+    cut = crashes.approxQuantile("CRASH_ID", [0.5], 0.0)[0]
+    table = builds.CrashStateTable(spark, f"{scratch}/state", bucket_width=1000)
+    table.merge(crashes.where(F.col("CRASH_ID") <= cut))
+    table.merge(crashes.where(F.col("CRASH_ID") > cut))
+    table.merge(crashes.where(F.col("CRASH_ID") <= cut))
+    versions = spark.read.parquet(f"{scratch}/state/_versions")
+    assert versions.where(F.col("VERSION") == 2).count() < versions.select("BUCKET").distinct().count()
+    _, expected = duckdb_rows(base, reference_sql("merge_crash_reports"))
+    assert_same_rows(table.current().collect(), expected)
