@@ -10,7 +10,7 @@ from crashlens import queries
 from crashlens.plans import builds
 from crashlens.plans.sql import reference_sql
 from crashlens.sources import sinks
-from crashlens.sources.tables import ANALYSIS_TABLES, read_table
+from crashlens.sources.tables import ANALYSIS_TABLES, contract_schema, read_table
 
 from compare import assert_same_rows, duckdb_rows
 
@@ -137,3 +137,20 @@ def test_current_state_merges_rewrite_only_touched_buckets(spark, data_dir, scra
     assert versions.where(F.col("VERSION") == 2).count() < versions.select("BUCKET").distinct().count()
     _, expected = duckdb_rows(base, reference_sql("merge_crash_reports"))
     assert_same_rows(table.current().collect(), expected)
+
+
+def test_inferred_csv_keeps_zip_codes_as_text(spark, scratch):
+    folder = f"{scratch}/infer"
+    os.makedirs(f"{folder}")
+    # Made-up person rows whose ZIP codes are all digits, one with leading zeros.
+    given = ["DRVR_ZIP", "CRASH_ID", "UNIT_NBR", "PRSN_NBR", "PRSN_AGE", "PRSN_GNDR_ID"]
+    rest = [f.name for f in contract_schema("primary_person").fields if f.name not in given]
+    with open(f"{folder}/primary_person.csv", "w") as fh:
+        fh.write(",".join(given + rest) + "\n")
+        for row in ("07501,10000001,1,1,34,MALE", "00000,10000002,1,1,,NA", "75012,10000003,2,1,51,"):
+            fh.write(row + "," * len(rest) + "\n")
+    df = read_table(spark, folder, "primary_person", fmt="csv", infer_schema=True)
+    assert dict(df.dtypes)["DRVR_ZIP"] == "string" and dict(df.dtypes)["PRSN_AGE"] == "int"
+    rows = {r["CRASH_ID"]: r for r in df.collect()}
+    assert rows[10000001]["DRVR_ZIP"] == "07501" and rows[10000002]["DRVR_ZIP"] == "00000"
+    assert rows[10000002]["PRSN_GNDR_ID"] == "NA" and rows[10000003]["PRSN_GNDR_ID"] is None
