@@ -1,4 +1,7 @@
-"""Hand-made rows for the corner cases of the ten analyses."""
+"""Hand-made rows for the corner cases of the ten analyses.
+
+Every crash, unit, person, charge and note row in this module is made up for the tests.
+"""
 
 import os
 

@@ -55,7 +55,7 @@ def test_report_job_replaces_the_output_of_an_earlier_run(spark, data_dir, scrat
 
 
 def test_empty_result_keeps_its_header(spark, scratch):
-    df = spark.createDataFrame([], "CRASH_ID long, NO_OF_MALES_KILLED long")
+    df = spark.createDataFrame([], "CRASH_ID long, NO_OF_MALES_KILLED long")  # made up: no rows
     sinks.write_csv(df, f"{scratch}/empty")
     back = sinks.read_csv(spark, f"{scratch}/empty")
     assert back.columns == ["CRASH_ID", "NO_OF_MALES_KILLED"]
