@@ -290,7 +290,7 @@ def report_correction_fields(crashes: DataFrame) -> DataFrame:
     stacked = wide.select("_crashes", F.explode(F.array(*[
         F.struct(F.lit(c).alias("FIELD"), F.col(c).alias("CHANGED")) for c in CORRECTABLE_FIELDS])).alias("_f"))
     return stacked.select("_f.FIELD", "_f.CHANGED",
-                          (F.col("_f.CHANGED") / F.col("_crashes")).alias("CHANGED_SHARE"))
+                          F.try_divide(F.col("_f.CHANGED"), F.col("_crashes")).alias("CHANGED_SHARE"))
 
 
 # Driver ZIP formats, tested in this order: (class, pattern on the stored text).
@@ -345,3 +345,20 @@ def citation_reuse(charges: DataFrame) -> DataFrame:
             .agg(F.count_distinct("CRASH_ID").alias("N_CRASHES"), F.count(F.lit(1)).alias("N_CHARGES"),
                  F.min("CRASH_ID").alias("FIRST_CRASH_ID"), F.max("CRASH_ID").alias("LAST_CRASH_ID"))
             .where(F.col("N_CRASHES") >= 2))
+
+
+def drug_positive_driver_share_by_age_band(persons: DataFrame) -> DataFrame:
+    """Drivers per age band with a drug test result, and the share that tested positive.
+
+    A driver is a person whose type contains DRIVER. TESTED counts drivers whose drug
+    result is exactly Positive or Negative; POSITIVE those with Positive; other codes
+    (NA, Unknown, null) are not tests. Bands as in :func:`driver_age_band_severity`.
+    """
+    drivers = persons.where(P.is_driver())
+    result = F.col("PRSN_DRG_RSLT_ID")
+    out = drivers.groupBy(C.age_band().alias("AGE_BAND")).agg(
+        F.count(F.lit(1)).alias("DRIVERS"),
+        P.count_if(result.isin("Positive", "Negative")).alias("TESTED"),
+        P.count_if(result == "Positive").alias("POSITIVE"))
+    # A band where nobody was tested has no share (null), not an error.
+    return out.withColumn("POSITIVE_SHARE", F.try_divide(F.col("POSITIVE"), F.col("TESTED")))

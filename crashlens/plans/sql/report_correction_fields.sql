@@ -33,4 +33,4 @@ c AS (
   UNION ALL SELECT 7, 'WTHR_COND_ID', count(*) FILTER (WHERE WTHR_COND_ID IS DISTINCT FROM c_wthr) FROM p
   UNION ALL SELECT 8, 'LIGHT_COND_ID', count(*) FILTER (WHERE LIGHT_COND_ID IS DISTINCT FROM c_light) FROM p
 )
-SELECT FIELD, CHANGED, CHANGED / (SELECT total FROM n) AS CHANGED_SHARE FROM c
+SELECT FIELD, CHANGED, CHANGED / nullif((SELECT total FROM n), 0) AS CHANGED_SHARE FROM c

@@ -533,3 +533,8 @@ def citation_reuse(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_late_report_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly report arrivals per county and the share arriving over 30 days late."""
     return J.run_late_report_monitor(spark, base_dir, sinks.run_folder(spark, "stream_late_report_monitor"))
+
+
+def drug_positive_driver_share_by_age_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drivers per age band, those with a drug test and the share testing positive."""
+    return R.drug_positive_driver_share_by_age_band(_tables(spark, base_dir).persons)

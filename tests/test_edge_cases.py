@@ -153,3 +153,23 @@ def test_duplicated_input_rows_change_nothing(spark, data_dir, scratch, name):
     a = fn(spark, f"{data_dir}/sf0.001")
     b = fn(spark, doubled)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_drug_share_is_null_when_nobody_was_tested(spark):
+    from crashlens.plans.profiles import drug_positive_driver_share_by_age_band
+
+    rows = [person(1, 1, 1, PRSN_TYPE_ID="DRIVER", PRSN_AGE=30, PRSN_DRG_RSLT_ID="NA"),
+            person(2, 1, 1, PRSN_TYPE_ID="DRIVER", PRSN_AGE=30, PRSN_DRG_RSLT_ID="Positive"),
+            person(3, 1, 1, PRSN_TYPE_ID="DRIVER", PRSN_AGE=80, PRSN_DRG_RSLT_ID="Unknown")]
+    got = {r[0]: tuple(r[1:]) for r in drug_positive_driver_share_by_age_band(
+        table(spark, "primary_person", rows)).collect()}
+    assert got == {"25-34": (2, 1, 1, 1.0), "75+": (1, 0, 0, None)}
+
+
+def test_correction_audit_without_re_reports(spark):
+    from crashlens.plans.profiles import report_correction_fields
+
+    rows = [{"CRASH_ID": 1, "RPT_TS": None, "CNTY_ID": 4}]
+    df = table(spark, "crashes", rows).fillna({"CNTY_ID": 4})
+    got = report_correction_fields(df).collect()
+    assert len(got) == 8 and all(r["CHANGED"] == 0 and r["CHANGED_SHARE"] is None for r in got)

@@ -154,3 +154,14 @@ def test_inferred_csv_keeps_zip_codes_as_text(spark, scratch):
     rows = {r["CRASH_ID"]: r for r in df.collect()}
     assert rows[10000001]["DRVR_ZIP"] == "07501" and rows[10000002]["DRVR_ZIP"] == "00000"
     assert rows[10000002]["PRSN_GNDR_ID"] == "NA" and rows[10000003]["PRSN_GNDR_ID"] is None
+
+
+def test_command_line_runs_the_listed_analyses(spark, data_dir, scratch, capsys):
+    from crashlens.__main__ import main
+
+    main(["--input", f"{data_dir}/sf0.001", "--output", f"{scratch}/cli", "--analyses", "two_wheelers,speeding_makes"])
+    printed = capsys.readouterr().out
+    assert "two_wheelers" in printed and "speeding_makes" in printed
+    assert os.path.isdir(f"{scratch}/cli/Analysis2") and os.path.isdir(f"{scratch}/cli/Analysis10")
+    with pytest.raises(ValueError):
+        main(["--input", f"{data_dir}/sf0.001", "--output", f"{scratch}/cli2", "--analyses", "analysis_2"])
