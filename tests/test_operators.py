@@ -50,3 +50,19 @@ def test_report_selection_settles_ties(spark):
     assert current[1]["CNTY_ID"] == 7 and current[2]["CNTY_ID"] == 3
     first = {r["CRASH_ID"]: r for r in first_reports(df).collect()}
     assert first[1]["CNTY_ID"] == 9 and first[1]["CRASH_TS"] is None
+
+
+def test_join_small_broadcast_and_shuffle_agree(spark):
+    from crashlens.operators.joins import join_small
+
+    # Made-up keys, with a null key that must match only when the join is null-safe.
+    large = spark.createDataFrame([(k % 7 if k % 5 else None, k) for k in range(200)], "g int, x int")
+    small = spark.createDataFrame([(g, g * 10) for g in range(5)] + [(None, -1)], "g int, y int")
+    for null_safe in (False, True):
+        for how in ("inner", "left", "left_semi"):
+            wide = join_small(large, small, ["g"], how, max_rows=100, null_safe=null_safe)
+            narrow = join_small(large, small, ["g"], how, max_rows=1, null_safe=null_safe)
+            assert wide.columns == narrow.columns
+            assert wide.exceptAll(narrow).count() == 0 and narrow.exceptAll(wide).count() == 0
+    matched = join_small(large, small, ["g"], "left_semi", null_safe=True).where("g IS NULL").count()
+    assert matched == sum(1 for k in range(200) if k % 5 == 0)
