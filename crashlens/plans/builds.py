@@ -203,18 +203,26 @@ class CrashStateTable:
         return self._read(self._bucket_versions())
 
     def merge(self, batch: DataFrame) -> int:
-        """Upsert ``batch`` and return the new version number."""
+        """Upsert ``batch`` and return the table's version number after the merge."""
         bucket = F.floor(F.col("CRASH_ID") / self.bucket_width).cast("long")
-        incoming = reports.current_reports(batch)
-        if self.spark.sparkContext.getCheckpointDir():
-            incoming = incoming.checkpoint(eager=True)
-        touched = [r[0] for r in incoming.select(bucket.alias("b")).distinct().collect()]
-        existing = self._read(self._bucket_versions(touched))
-        merged = incoming if existing is None else reports.merge_reports(existing, incoming)
-        version = self.latest_version() + 1
-        sinks.write_parquet(merged.withColumn("BUCKET", bucket), f"{self.path}/v{version:05d}",
-                            partition_by=["BUCKET"])
-        log = self.spark.createDataFrame([(int(b), version) for b in touched], "BUCKET long, VERSION int")
+        # The batch's newest reports are read twice (bucket list, merge); its lineage is
+        # one aggregate over the batch, so it is cached rather than checkpointed.
+        incoming = reports.current_reports(batch).withColumn("BUCKET", bucket).cache()
+        try:
+            touched = {r[0] for r in incoming.select("BUCKET").distinct().collect()}
+            versions = self._bucket_versions()
+            latest = max(versions.values(), default=0)
+            if not touched:
+                return latest
+            existing = self._read({b: v for b, v in versions.items() if b in touched})
+            fresh = incoming.drop("BUCKET")
+            merged = fresh if existing is None else reports.merge_reports(existing, fresh)
+            version = latest + 1
+            sinks.write_parquet(merged.withColumn("BUCKET", bucket), f"{self.path}/v{version:05d}",
+                                partition_by=["BUCKET"])
+        finally:
+            incoming.unpersist()
+        log = self.spark.createDataFrame([(int(b), version) for b in sorted(touched)], "BUCKET long, VERSION int")
         log.write.mode("append").parquet(self.log_path)
         return version
 
