@@ -11,10 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import byte_bpe, line_quality, line_templates, simhash, source_mixing
+from crashlens.llm import (
+    byte_bpe, line_quality, line_templates, repeated_spans, sharding, simhash, source_mixing, syncmers, toxicity, warc)
 from crashlens.llm.common import read
+from crashlens.sources.sinks import run_folder
 
 BPE_FILE = "byte_bpe_50k.tiktoken"
+SHARDS = 16
 
 
 def rank_file(folder: str | None = None) -> str:
@@ -53,3 +56,45 @@ def without_recurring_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the lines whose template recurs across documents."""
     docs = read(spark, base_dir, "documents").select("doc_id", "text")
     return line_templates.drop_recurring_lines(docs)
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document; every fifth document (by a hash of its id) is held out from
+    learning, to measure how well the scores do."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs, labels = read(spark, base_dir, "documents"), read(spark, base_dir, "labels")
+    scores = toxicity.score(docs, toxicity.train(docs, labels.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def byte_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shard and slot of every document, for shards of nearly equal bytes."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    return sharding.assign(docs, SHARDS).select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
+        F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def warc_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The pages written as WARC archives, as read back from them: one row for each record."""
+    folder = run_folder(spark, "warc_records")
+    manifest = warc.write(warc.record_chunks(read(spark, base_dir, "pages")), folder)
+    return warc.read(manifest, folder, with_data=False).where("last").select(
+        F.col("id").alias("page_id"), F.col("size").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
+        F.col("type").alias("record_type"), "refers_to", "intact")
+
+
+def without_repeated_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What stays of every document once passages of 50 words or more that an earlier document
+    holds are removed."""
+    return repeated_spans.drop_repeats(read(spark, base_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def syncmer_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprint of every document and of an edited copy, and how alike they and the next
+    document's are."""
+    found = syncmers.compare_with_edits(read(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint",
+                        "edited_fingerprint", "near_edited", "near_next")
