@@ -5,7 +5,7 @@ reading ever holds more than one chunk of a payload in Python, and digests are c
 from chunk to chunk. Of records with equal payloads, that with the smallest id holds it
 (``response``); the others refer to it (``revisit``).
 
-Each task writes one archive into the output folder, which must be shared by the executors
+Each record is a gzip member of its own, as usual for archives. Each task writes one archive into the output folder, which must be shared by the executors
 (a local path, or a store that pyarrow reaches). An archive counts once its task has succeeded:
 its path then is in the manifest, and readers only open archives listed there. So a lost
 executor or a repeated task leaves at most an unlisted file behind.
@@ -17,8 +17,8 @@ null and never chosen while another has an id; repeated rows are all responses.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
-import io
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -79,11 +79,17 @@ def _head(id: int | None, url: str | None, digest: str, size: int, refers_to: in
     return ("\r\n".join(lines) + "\r\n\r\n" + http).encode()
 
 
+def _end(record: gzip.GzipFile | None) -> None:
+    if record is not None:
+        record.write(b"\r\n\r\n")
+        record.close()
+
+
 def write(chunks: DataFrame, folder: str) -> DataFrame:
     """Write the records to archives in ``folder``; returns the manifest (path, records)."""
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _store(folder)
-        path, out, records = f"{base}/{uuid.uuid4().hex}.warc", None, 0
+        path, out, record, records = f"{base}/{uuid.uuid4().hex}.warc.gz", None, None, 0
         for batch in batches:
             for row in range(len(batch)):
                 id, url, digest, size, refers_to, chunk, data = (column[row].as_py() for column in batch.columns)
@@ -91,14 +97,14 @@ def write(chunks: DataFrame, folder: str) -> DataFrame:
                     store.create_dir(base, recursive=True)
                     out = store.open_output_stream(path)
                 if chunk == 0:
-                    if records:
-                        out.write(b"\r\n\r\n")
-                    out.write(_head(id, url, digest, size, refers_to))
+                    _end(record)
+                    record = gzip.GzipFile(fileobj=out, mode="wb", compresslevel=6, mtime=0)
+                    record.write(_head(id, url, digest, size, refers_to))
                     records += 1
                 if data:
-                    out.write(data)
+                    record.write(data)
         if out is not None:
-            out.write(b"\r\n\r\n")
+            _end(record)
             out.close()
             yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([records], pa.int64())], ["path", "records"])
 
@@ -159,7 +165,7 @@ def read(manifest: DataFrame, folder: str, with_data: bool = True, chunk_bytes:
         store, _ = _store(folder)
         for path in (path for batch in batches for path in batch.column(0).to_pylist()):
             rows, held = [], 0
-            with io.BufferedReader(store.open_input_file(path), 1 << 16) as stream:
+            with store.open_input_file(path) as archive, gzip.GzipFile(fileobj=archive) as stream:
                 for row in archive_chunks(stream, chunk_bytes):
                     rows.append(row if with_data else (*row[:-1], None))
                     held += 200 + len(row[-1] or b"") * with_data
