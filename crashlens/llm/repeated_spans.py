@@ -26,6 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.llm.common import checkpointed
+from crashlens.sources.sinks import run_folder
+
 
 WINDOW = 50
 ANCHOR = 20
@@ -106,12 +109,17 @@ def _windows(placed: DataFrame, window: int) -> DataFrame:
 def repeats(plain: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
     """(doc, check, spans) of documents with repeats; a span (first, windows) is a run of windows
     that also start in an earlier document. ``plain`` holds doc, check and text (binary)."""
-    every = _all_paths(plain, window, anchor)
+    # Paths are needed several times; as Parquet they take half the space of a checkpoint.
+    folder = run_folder(plain.sparkSession, "repeated_spans")
+    _all_paths(plain, window, anchor).write.parquet(folder)
+    every = plain.sparkSession.read.parquet(folder)
     path = ["anchor", "content"]
-    distinct = every.groupBy(*path).agg(
+    branching = every.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b")).where(
+        "a != b").select("anchor", F.lit(True).alias("branches"))
+    distinct = checkpointed(every.groupBy(*path).agg(
         F.min(F.struct("doc", "check", "first", "windows")).alias("source"), F.count(F.lit(1)).alias("n"))
-    branching = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("paths")).where("paths > 1").select("anchor")
-    spots = distinct.join(branching, "anchor", "left_semi").groupBy("source.doc", "source.check").agg(
+        .join(branching, "anchor", "left").where("n > 1 OR branches"))
+    spots = distinct.where("branches").groupBy("source.doc", "source.check").agg(
         F.collect_list(F.struct("source.first", "source.windows", *path)).alias("spots"))
     looked_up = _windows(plain.join(spots, ["doc", "check"]).select("doc", "text", "spots"), window)
     earliest = looked_up.groupBy("anchor", "words").agg(F.min("doc").alias("earliest"), F.count(F.lit(1)).alias("n")).where(
