@@ -95,7 +95,7 @@ def write(chunks: DataFrame, folder: str) -> DataFrame:
                 id, url, digest, size, refers_to, chunk, data = (column[row].as_py() for column in batch.columns)
                 if out is None:
                     store.create_dir(base, recursive=True)
-                    out = store.open_output_stream(path)
+                    out = store.open_output_stream(path, compression=None)
                 if chunk == 0:
                     _end(record)
                     record = gzip.GzipFile(fileobj=out, mode="wb", compresslevel=6, mtime=0)
