@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MLLIB_ITERATIONS = 100
-MAX_REFINE = 100
+MAX_REFINE = 10_000
 TOLERANCE = 1e-9
 
 
@@ -35,17 +35,20 @@ def _means(points: DataFrame, x: str, y: str, centres: list[tuple[float, float]]
     return sorted((r["_c"], r["_x"], r["_y"], r["_n"]) for r in rows)
 
 
-def kmeans_fixed_point(points: DataFrame, x: str, y: str, k: int, seed: int = 7) -> list[tuple]:
+def kmeans_fixed_point(points: DataFrame, x: str, y: str, k: int, seed: int = 7,
+                       max_refine: int = MAX_REFINE) -> list[tuple]:
     """Centres (index, x, y, points) of a k-means partition that is a Lloyd fixed point."""
     vectors = VectorAssembler(inputCols=[x, y], outputCol="_features").transform(points.select(x, y))
     model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=MLLIB_ITERATIONS, tol=0.0).fit(vectors)
     centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
     means = _means(points, x, y, centres)
-    for _ in range(MAX_REFINE):
+    for _ in range(max_refine):
         moved = max(abs(centres[c][0] - mx) + abs(centres[c][1] - my) for c, mx, my, _n in means)
         empty = len(means) < len(centres)
         centres = [(mx, my) for _c, mx, my, _n in means]
         if moved <= TOLERANCE and not empty:
             break
         means = _means(points, x, y, centres)
+    else:
+        raise RuntimeError(f"centres still moved after {max_refine} steps")
     return [(i, cx, cy, n) for i, (c, cx, cy, n) in enumerate(means)]

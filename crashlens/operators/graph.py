@@ -29,14 +29,15 @@ def _materialise(df: DataFrame) -> DataFrame:
 
 
 def linked_components(pairs: DataFrame, node: str = "CRASH_ID", value: str = "VALUE",
-                      heavy_fraction: float = 1e-4, min_heavy_rows: int = MIN_HEAVY_ROWS) -> DataFrame:
+                      heavy_fraction: float = 1e-4, min_heavy_rows: int = MIN_HEAVY_ROWS,
+                      max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Component label (smallest node id of the component) for every node in ``pairs``.
 
     ``pairs`` holds (value, node) rows; nodes sharing a value are linked, and links
     chain. Returns (node, ``GROUP_ID``) for every node that occurs in ``pairs``.
     Labels only ever decrease, so a round changed nothing exactly when the sum of the
     labels stayed the same; that sum and the labels now shared by many nodes come from
-    one aggregate per round.
+    one aggregate per round. Labels still changing after ``max_rounds`` raise an error.
     """
     edges = _materialise(pairs.select(F.col(value).alias("_v"), F.col(node).alias("_n")).distinct())
     hot_values = heavy_keys(edges, "_v", heavy_fraction, min_heavy_rows)
@@ -44,7 +45,7 @@ def linked_components(pairs: DataFrame, node: str = "CRASH_ID", value: str = "VA
     hot_threshold = max(min_heavy_rows, heavy_fraction * labels.count())
     hot_labels: list = []
     previous = None
-    for _ in range(MAX_ROUNDS):
+    for _ in range(max_rounds):
         # Spread: each node takes the smallest label among the nodes sharing a value.
         value_label = edges.join(labels, "_n").groupBy("_v").agg(F.min("_l").alias("_vl"))
         spread = (skew_aware_join(edges, value_label, "_v", heavy=hot_values)
@@ -58,9 +59,11 @@ def linked_components(pairs: DataFrame, node: str = "CRASH_ID", value: str = "VA
         labels = _materialise(_jump(_jump(hooked, hot_labels), hot_labels))
         sizes = labels.groupBy("_l").agg(F.count(F.lit(1)).alias("_c"))
         total, hot_labels = _round_stats(sizes, hot_threshold)
-        if previous is not None and total == previous:
+        if total is None or total == previous:  # None: there are no nodes
             break
         previous = total
+    else:
+        raise RuntimeError(f"components still changed after {max_rounds} rounds")
     return labels.select(F.col("_n").alias(node), F.col("_l").alias("GROUP_ID"))
 
 

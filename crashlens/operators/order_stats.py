@@ -59,4 +59,6 @@ def exact_median(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
             (F.col("_lo") + F.col("_bin") * F.col("_w")).alias("_lo"),
             F.least(F.col("_hi"), F.col("_lo") + (F.col("_bin") + 1) * F.col("_w")).alias("_hi"),
             (F.col("_cum") - F.col("_c")).alias("_below"))
+    else:
+        raise RuntimeError(f"medians not narrowed to one value after {MAX_PASSES} passes")
     return targets.groupBy(*group).agg(F.avg(F.col("_lo").cast("double")).alias("median"))

@@ -19,7 +19,8 @@ from crashlens.operators import reports
 from crashlens.plans import analyses as A
 from crashlens.plans import profiles
 from crashlens.sources import sinks
-from crashlens.sources.tables import ANALYSIS_TABLES, TABLE_NAMES, CrashTables, dedup, read_table
+from crashlens.sources.tables import (
+    ANALYSIS_TABLES, TABLE_NAMES, CrashTables, contract_schema, dedup, read_table)
 
 # ---------------------------------------------------------------------------------------
 # Loading
@@ -128,7 +129,7 @@ def validate_crash_extracts(spark: SparkSession, input_dir: str, output_dir: str
         status = F.when(F.size("RULES") > 0, F.lit(QUARANTINE)).otherwise(F.lit(VALID))
         path = f"{output_dir}/{name}"
         sinks.write_parquet(flagged.withColumn("STATUS", status), path, partition_by=["STATUS"])
-        bad = spark.read.parquet(path).where(F.col("STATUS") == QUARANTINE)
+        bad = _checked_rows(spark, output_dir, name).where(F.col("STATUS") == QUARANTINE)
         summaries.append(bad.select("TABLE_NAME", F.explode("RULES").alias("RULE")))
     out = summaries[0]
     for more in summaries[1:]:
@@ -136,15 +137,22 @@ def validate_crash_extracts(spark: SparkSession, input_dir: str, output_dir: str
     return out.groupBy("TABLE_NAME", "RULE").agg(F.count(F.lit(1)).alias("BAD_ROWS"))
 
 
+def _checked_rows(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """The written rows of ``name``; the schema is given, as an empty extract leaves no file."""
+    schema = T.StructType([*contract_schema(name).fields, T.StructField("RULES", T.ArrayType(T.StringType())),
+                           T.StructField("TABLE_NAME", T.StringType()), T.StructField("STATUS", T.StringType())])
+    return spark.read.schema(schema).parquet(f"{output_dir}/{name}")
+
+
 def validated_rows(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """Rows of ``name`` that broke no rule, as written by :func:`validate_crash_extracts`."""
-    df = spark.read.parquet(f"{output_dir}/{name}").where(F.col("STATUS") == VALID)
+    df = _checked_rows(spark, output_dir, name).where(F.col("STATUS") == VALID)
     return df.drop("STATUS", "RULES", "TABLE_NAME")
 
 
 def quarantined_rows(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """Rows of ``name`` that broke a rule, with ``TABLE_NAME`` and ``RULES``."""
-    return spark.read.parquet(f"{output_dir}/{name}").where(F.col("STATUS") == QUARANTINE).drop("STATUS")
+    return _checked_rows(spark, output_dir, name).where(F.col("STATUS") == QUARANTINE).drop("STATUS")
 
 
 # ---------------------------------------------------------------------------------------
@@ -156,8 +164,8 @@ class CrashStateTable:
 
     Crashes are grouped into buckets of ``bucket_width`` consecutive ids. A merge reads
     only the buckets its batch touches, merges them with the batch and writes them as a
-    new version folder (``v00001``, ``v00002``, ...), partitioned by bucket; a small log
-    then records (bucket, version) for each bucket written. Readers take each bucket's
+    new version folder, partitioned by bucket; a small log then records (bucket, version,
+    folder) for each bucket written. Every attempt has a folder of its own. Readers take each bucket's
     newest logged version, so a merge costs the size of the buckets it touches, not of the
     whole table, and a merge that fails half-way leaves the table as it was. Merging
     keeps, per crash, the report with the greatest RPT_TS (ties settled on the other
@@ -183,19 +191,20 @@ class CrashStateTable:
         log = self._log()
         return 0 if log is None else int(log.agg(F.max("VERSION")).first()[0] or 0)
 
-    def _bucket_versions(self, buckets: list[int] | None = None) -> dict[int, int]:
+    def _bucket_versions(self, buckets: list[int] | None = None) -> dict[int, tuple[int, str]]:
         # One row per bucket: bounded by the id range over the bucket width, not by rows.
         log = self._log()
         if log is None:
             return {}
         if buckets is not None:
             log = log.where(F.col("BUCKET").isin(buckets))
-        return {r[0]: r[1] for r in log.groupBy("BUCKET").agg(F.max("VERSION")).collect()}
+        newest = F.max(F.struct("VERSION", "FOLDER"))
+        return {r[0]: tuple(r[1]) for r in log.groupBy("BUCKET").agg(newest).collect()}
 
-    def _read(self, versions: dict[int, int]) -> DataFrame | None:
+    def _read(self, versions: dict[int, tuple[int, str]]) -> DataFrame | None:
         if not versions:
             return None
-        paths = [f"{self.path}/v{v:05d}/BUCKET={b}" for b, v in sorted(versions.items())]
+        paths = [f"{self.path}/{folder}/BUCKET={b}" for b, (_, folder) in sorted(versions.items())]
         return self.spark.read.parquet(*paths)
 
     def current(self) -> DataFrame | None:
@@ -211,19 +220,21 @@ class CrashStateTable:
         try:
             touched = {r[0] for r in incoming.select("BUCKET").distinct().collect()}
             versions = self._bucket_versions()
-            latest = max(versions.values(), default=0)
+            latest = max((version for version, _ in versions.values()), default=0)
             if not touched:
                 return latest
             existing = self._read({b: v for b, v in versions.items() if b in touched})
             fresh = incoming.drop("BUCKET")
             merged = fresh if existing is None else reports.merge_reports(existing, fresh)
             version = latest + 1
-            sinks.write_parquet(merged.withColumn("BUCKET", bucket), f"{self.path}/v{version:05d}",
+            folder = f"v{version:05d}-{uuid.uuid4().hex[:12]}"
+            sinks.write_parquet(merged.withColumn("BUCKET", bucket).repartition("BUCKET"), f"{self.path}/{folder}",
                                 partition_by=["BUCKET"])
         finally:
             incoming.unpersist()
-        log = self.spark.createDataFrame([(int(b), version) for b in sorted(touched)], "BUCKET long, VERSION int")
-        log.write.mode("append").parquet(self.log_path)
+        log = self.spark.createDataFrame([(int(b), version, folder) for b in sorted(touched)],
+                                         "BUCKET long, VERSION int, FOLDER string")
+        log.coalesce(1).write.mode("append").parquet(self.log_path)
         return version
 
 

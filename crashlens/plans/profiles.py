@@ -16,6 +16,7 @@ from crashlens.functions import calendar as C
 from crashlens.functions import predicates as P
 from crashlens.functions import text as X
 from crashlens.operators import reports
+from crashlens.sources.tables import dedup
 
 UNIT_KEY = ["CRASH_ID", "UNIT_NBR"]
 
@@ -174,11 +175,14 @@ def vehicle_age_fatality(crashes: DataFrame, units: DataFrame, persons: DataFram
 
 
 def pileup_crashes(units: DataFrame, persons: DataFrame, min_units: int = 10) -> DataFrame:
-    """Crashes with at least ``min_units`` distinct units, with their persons and deaths."""
+    """Crashes with at least ``min_units`` distinct units, with their persons and deaths.
+
+    ``persons`` may hold exact duplicates; they are removed after the few pile-ups are picked.
+    """
     big = (units.where(F.col("UNIT_NBR").isNotNull()).groupBy("CRASH_ID")
            .agg(F.count_distinct("UNIT_NBR").alias("N_UNITS"))
            .where(F.col("N_UNITS") >= min_units))
-    people = persons.join(big.select("CRASH_ID"), "CRASH_ID", "left_semi").groupBy("CRASH_ID").agg(
+    people = dedup(persons.join(big.select("CRASH_ID"), "CRASH_ID", "left_semi")).groupBy("CRASH_ID").agg(
         F.count(F.lit(1)).alias("N_PERSONS"), P.count_if(P.is_killed()).alias("N_KILLED"))
     out = big.join(people, "CRASH_ID", "left")
     return out.select("CRASH_ID", "N_UNITS",

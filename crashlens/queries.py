@@ -316,7 +316,7 @@ def vehicle_age_fatality(spark: SparkSession, base_dir: str) -> DataFrame:
 def pileup_crashes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Crashes with at least 10 units, with their persons and deaths."""
     t = _tables(spark, base_dir)
-    return R.pileup_crashes(t.raw("units"), t.persons)
+    return R.pileup_crashes(t.raw("units"), t.raw("primary_person"))
 
 
 def orphan_person_unit_keys(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -351,9 +351,11 @@ def merge_crash_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     crashes = _tables(spark, base_dir).raw("crashes")
     table = B.CrashStateTable(spark, sinks.run_folder(spark, "merge_crash_reports"))
     year = F.year("RPT_TS")
-    years = [r[0] for r in crashes.select(year.alias("y")).distinct().orderBy("y").collect()]
+    years = [r[0] for r in crashes.where("RPT_TS IS NOT NULL").select(year.alias("y")).distinct().orderBy("y").collect()]
     for y in years:
-        table.merge(crashes.where(year == y))
+        # A range of arrival times reaches the scan; rows are stored in that order.
+        start, end = (F.lit(f"{n:04d}-01-01 00:00:00").cast(crashes.schema["RPT_TS"].dataType) for n in (y, y + 1))
+        table.merge(crashes.where((F.col("RPT_TS") >= start) & (F.col("RPT_TS") < end)))
     current = table.current()
     return _with_timestamp_type(current if current is not None else reports.current_reports(crashes))
 

@@ -108,17 +108,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
         reader = (spark.read.option("header", True).option("inferSchema", infer_schema)
                   .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
         df = reader.csv(path)
-        if infer_schema and "DRVR_ZIP" in df.columns:
-            # Inference turns all-digit ZIP codes into numbers; read them as text instead.
-            df = reader.schema(_with_text(df.schema, "DRVR_ZIP")).csv(path)
+        if infer_schema:
+            # Inference turns all-digit VINs, ZIP codes and colours into numbers, which
+            # loses leading zeros; columns that the contract has as text are read as text.
+            df = reader.schema(_with_text(df.schema, name)).csv(path)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     return apply_contract(df, name)
 
 
-def _with_text(schema: T.StructType, column: str) -> T.StructType:
+def _with_text(schema: T.StructType, name: str) -> T.StructType:
     return T.StructType([
-        T.StructField(f.name, T.StringType(), True) if f.name == column else f
+        T.StructField(f.name, T.StringType(), True) if isinstance(CONTRACT[name].get(f.name), T.StringType) else f
         for f in schema.fields
     ])
 
