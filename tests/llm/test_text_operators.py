@@ -107,6 +107,16 @@ def test_recurring_lines(docs, empty):
     assert line_templates.drop_recurring_lines(empty).count() == 0
 
 
+def test_templates_need_half_a_line_in_common(spark):
+    """Made-up lines: one with a variable name, one that recurs as it stands, sentences that begin alike."""
+    rows = [(n, f"{prose(n, 9)}\nPosted by the editor {WORDS[n]} on our front page\nAll of the {prose(n + 70, 9)}\n{prose(n + 40, 7)}\nBack to top")
+            for n in range(30)]
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    for r in got:
+        lines = rows[r["doc_id"]][1].split("\n")
+        assert r["text"].split("\n") == [lines[0], lines[2], lines[3]] and r["n_dropped"] == 2
+
+
 def test_repeated_spans(docs, texts, empty):
     seen: set[tuple] = set()
     expected = {}
