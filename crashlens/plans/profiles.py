@@ -8,7 +8,7 @@ without ever materialising the pairs. Shares are computed over aggregated rows o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens import vocab
@@ -110,14 +110,17 @@ def damage_scale_crosstab(units: DataFrame) -> DataFrame:
 def property_damage_terms(damages: DataFrame) -> DataFrame:
     """Word frequencies in property notes: occurrences and notes containing each term.
 
-    Terms are exploded with their whole note row, so ``NOTES`` counts distinct note rows
-    exactly, with no row identifiers needed.
+    ``damages`` has no exact duplicates. Terms are counted inside each note, so that only
+    terms and their counts are shuffled, never the notes.
     """
+    def counts(terms: Column) -> Column:
+        return F.transform(F.array_distinct(terms), lambda term: F.struct(
+            term.alias("TERM"), F.size(F.filter(terms, lambda other: other == term)).alias("_n")))
+
+    # The one-element array binds a note's terms, so they are extracted once, not for each term.
+    per_note = F.transform(F.array(X.terms("DAMAGED_PROPERTY")), counts)[0]
     notes = damages.where(F.col("DAMAGED_PROPERTY").isNotNull())
-    cols = notes.columns
-    exploded = notes.select(*cols, F.explode(X.terms("DAMAGED_PROPERTY")).alias("TERM"))
-    per_note = exploded.groupBy(*cols, "TERM").agg(F.count(F.lit(1)).alias("_n"))
-    return per_note.groupBy("TERM").agg(
+    return notes.select(F.inline(per_note)).groupBy("TERM").agg(
         F.sum("_n").cast("long").alias("OCCURRENCES"), F.count(F.lit(1)).alias("NOTES"))
 
 
