@@ -135,18 +135,24 @@ def links(prints: DataFrame, max_distance: int = MAX_DISTANCE, crowded: int = CR
         _midpoint_links(shared.where(F.col("n") > crowded), max_distance))
 
 
+def groups(prints: DataFrame, max_distance: int = MAX_DISTANCE, crowded: int = CROWDED) -> DataFrame:
+    """(fingerprint, group) of distinct fingerprints: ``group`` is the smallest fingerprint that
+    links reach."""
+    linked = links(prints, max_distance, crowded)
+    # Both ends of a link meet at the value of its first end.
+    meets = linked.select(F.col("a").alias("at"), F.explode(F.array("a", "b")).alias("fingerprint"))
+    found = checkpointed(linked_components(meets, node="fingerprint", value="at"))
+    return prints.join(found, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("GROUP_ID", "fingerprint").alias("group"))
+
+
 def components(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", width: int = SHINGLE_WORDS,
                max_distance: int = MAX_DISTANCE, crowded: int = CROWDED) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every row: ``component_id`` is the smallest id
     that links reach from the row."""
     prints = checkpointed(fingerprints(docs, text, doc_id, width))
     classes = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    linked = links(classes.select("fingerprint"), max_distance, crowded)
-    # Both ends of a link meet at the value of its first end.
-    meets = linked.select(F.col("a").alias("at"), F.explode(F.array("a", "b")).alias("fingerprint"))
-    groups = checkpointed(linked_components(meets, node="fingerprint", value="at"))
-    joined = classes.join(groups, "fingerprint", "left").withColumn(
-        "group", F.struct(F.col("GROUP_ID").isNull().alias("alone"), F.coalesce("GROUP_ID", "fingerprint").alias("of")))
+    joined = classes.join(groups(classes.select("fingerprint"), max_distance, crowded), "fingerprint")
     firsts = joined.groupBy("group").agg(F.min("first_id").alias("component_id"))
     named = joined.join(firsts, "group").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -107,6 +107,16 @@ def test_recurring_lines(docs, empty):
     assert line_templates.drop_recurring_lines(empty).count() == 0
 
 
+def test_a_block_of_lines_recurs_as_a_whole(spark):
+    """Made-up pages with the same ending, and near copies of one page, which count once."""
+    rows = [(n, f"{prose(n, 60)}\nAbout this site\nTerms of use\nBack to top") for n in range(20)]
+    page = "\n".join(prose(n, 40) for n in range(500, 520))
+    rows += [(n, f"{page} {WORDS[n]}") for n in range(20, 40)]
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all((r["text"], r["n_dropped"]) == ((prose(r["doc_id"], 60), 3) if r["doc_id"] < 20 else (rows[r["doc_id"]][1], 0))
+               for r in got)
+
+
 def test_templates_need_half_a_line_in_common(spark):
     """Made-up lines: one with a variable name, one that recurs as it stands, sentences that begin alike."""
     rows = [(n, f"{prose(n, 9)}\nPosted by the editor {WORDS[n]} on our front page\nAll of the {prose(n + 70, 9)}\n{prose(n + 40, 7)}\nBack to top")
