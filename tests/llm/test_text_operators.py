@@ -127,6 +127,13 @@ def test_templates_need_half_a_line_in_common(spark):
         assert r["text"].split("\n") == [lines[0], lines[2], lines[3]] and r["n_dropped"] == 2
 
 
+def test_short_sentences_that_begin_alike_stay(spark):
+    """Made-up sentences of five words with the same beginning, beside a short line with a number."""
+    rows = [(n, f"{prose(n, 60)}\nI do not {WORDS[n]} {WORDS[n + 50]}\nPage {n} of this site") for n in range(30)]
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r["text"].split("\n") == rows[r["doc_id"]][1].split("\n")[:2] for r in got)
+
+
 def test_repeated_spans(docs, texts, empty):
     seen: set[tuple] = set()
     expected = {}
