@@ -127,6 +127,14 @@ def test_templates_need_half_a_line_in_common(spark):
         assert r["text"].split("\n") == [lines[0], lines[2], lines[3]] and r["n_dropped"] == 2
 
 
+def test_a_very_common_line_hides_no_template(spark):
+    """Made-up lines with a variable name, beside far more copies of a line that begins alike."""
+    rows = [(n, f"{prose(n, 60)}\nPosted by the editor {WORDS[n]} on our front page") for n in range(40)]
+    rows += [(n, f"{prose(n, 60)}\nPosted by the weather desk at noon every day") for n in range(40, 1500)]
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert got.where("n_dropped = 1").count() == len(rows)
+
+
 def test_short_sentences_that_begin_alike_stay(spark):
     """Made-up sentences of five words with the same beginning, beside a short line with a number."""
     rows = [(n, f"{prose(n, 60)}\nI do not {WORDS[n]} {WORDS[n + 50]}\nPage {n} of this site") for n in range(30)]
