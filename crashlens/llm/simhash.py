@@ -57,15 +57,18 @@ def fingerprint(text: bytes, width: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(ones * 2 > n, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", width: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint) of every row."""
+def fingerprints(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", width: int = SHINGLE_WORDS,
+                 check: str | None = None) -> DataFrame:
+    """(doc_id, fingerprint) of every row, and the column ``check`` (a long) if it is named."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(value.as_py() or b"", width) for value in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64()), *batch.columns[2:]], names)
 
-    ids = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    return ids.mapInArrow(hashed, "doc_id long, fingerprint long")
+    names = ["doc_id", "fingerprint"] + ["check"] * bool(check)
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"),
+                       *[F.col(check).alias("check")] * bool(check))
+    return rows.mapInArrow(hashed, ", ".join(f"{name} long" for name in names))
 
 
 def _half(value: Column, half: int) -> Column:
@@ -160,9 +163,13 @@ def components(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", widt
 
 def keep_one_of_each(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", width: int = SHINGLE_WORDS,
                      max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with one document of each component, that with the smallest id."""
-    first = free_name(docs, "component_id")
-    found = components(docs, text, doc_id, width, max_distance)
-    stays = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("component_id").alias(first)).distinct()
-    return docs.join(stays, docs[doc_id].eqNullSafe(F.col(first)), "left_semi").dropDuplicates([doc_id])
+    """``docs`` with one document of each component: that with the smallest id (null comes last),
+    and of different texts with that id the one with the smallest hash."""
+    check, first_id, first_check = free_name(docs, "check"), free_name(docs, "first_id"), free_name(docs, "first_check")
+    marked = docs.withColumn(check, F.xxhash64(text))
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "check")
+    classes = checkpointed(fingerprints(marked, text, doc_id, width, check).groupBy("fingerprint").agg(F.min(rank).alias("first")))
+    stays = classes.join(groups(classes.select("fingerprint"), max_distance), "fingerprint").groupBy("group").agg(
+        F.min("first").alias("first")).select(F.col("first.doc_id").alias(first_id), F.col("first.check").alias(first_check))
+    return marked.join(stays, marked[doc_id].eqNullSafe(F.col(first_id)) & (marked[check] == F.col(first_check)),
+                       "left_semi").dropDuplicates([doc_id, check]).drop(check)

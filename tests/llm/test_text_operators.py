@@ -100,6 +100,13 @@ def test_one_document_of_each_group_stays(docs):
     assert kept.columns == docs.columns and kept.where("doc_id BETWEEN 5 AND 10").count() == 1
 
 
+def test_one_document_stays_whatever_the_ids(spark):
+    """Made-up rows: texts without ids, different texts that share an id, and copies of both."""
+    rows = [(None, prose(n, 60)) for n in range(5)] * 2 + [(7, prose(n, 60)) for n in range(5, 10)] * 2 + [(8, prose(5, 60))]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == sorted((prose(n, 60), None if n < 5 else 7) for n in range(10))
+
+
 def test_recurring_lines(docs, empty):
     got = {r["doc_id"]: r for r in line_templates.drop_recurring_lines(docs).collect()}
     assert "Shared line" not in got[15]["text"] and got[15]["n_dropped"] == 1
