@@ -67,7 +67,7 @@ def fingerprints(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", wi
 
     names = ["doc_id", "fingerprint"] + ["check"] * bool(check)
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"),
-                       *[F.col(check).alias("check")] * bool(check))
+                       *[F.col(name).alias("check") for name in [check] if name])
     return rows.mapInArrow(hashed, ", ".join(f"{name} long" for name in names))
 
 
