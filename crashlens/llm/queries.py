@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm import (
-    byte_bpe, line_quality, line_templates, repeated_spans, sharding, simhash, source_mixing, syncmers, toxicity, warc)
+    byte_bpe, line_quality, line_templates, repeated_spans, sharding, simhash, source_mixing, syncmers, toxicity, vector_join,
+    warc)
 from crashlens.llm.common import read
 from crashlens.sources.sinks import run_folder
 
@@ -98,3 +99,10 @@ def syncmer_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     found = syncmers.compare_with_edits(read(spark, base_dir, "documents"))
     return found.select("doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint",
                         "edited_fingerprint", "near_edited", "near_next")
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many near copies every embedding has, its group of near copies, and whether it is the one
+    of the group that stays."""
+    found = vector_join.links(read(spark, base_dir, "embeddings"))
+    return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
