@@ -19,8 +19,9 @@ from crashlens.operators import reports
 from crashlens.plans import analyses as A
 from crashlens.plans import profiles
 from crashlens.sources import sinks
+from crashlens.sources.merged_table import MergedTable, id_range
 from crashlens.sources.tables import (
-    ANALYSIS_TABLES, TABLE_NAMES, CrashTables, contract_schema, dedup, read_table)
+    ANALYSIS_TABLES, KEYED_TABLES, CrashTables, contract_schema, dedup, read_table)
 
 # ---------------------------------------------------------------------------------------
 # Loading
@@ -111,7 +112,7 @@ def flag_rule_breaks(name: str, df: DataFrame, crash_keys: DataFrame, unit_keys:
 
 
 def validate_crash_extracts(spark: SparkSession, input_dir: str, output_dir: str,
-                            fmt: str = "parquet", tables: Sequence[str] = TABLE_NAMES) -> DataFrame:
+                            fmt: str = "parquet", tables: Sequence[str] = KEYED_TABLES) -> DataFrame:
     """Check every extract row against the key rules and split valid rows from failures.
 
     Each table is written once to ``<output_dir>/<table>``, partitioned by ``STATUS``:
@@ -156,86 +157,45 @@ def quarantined_rows(spark: SparkSession, output_dir: str, name: str) -> DataFra
 
 
 # ---------------------------------------------------------------------------------------
-# Current-state crash table
+# Crash tables that reports are merged into
 
 
-class CrashStateTable:
-    """A durable current-state crash table keyed by CRASH_ID, updated by merging batches.
+class CrashStateTable(MergedTable):
+    """The current report of every crash, updated by merging batches of reports.
 
-    Crashes are grouped into buckets of ``bucket_width`` consecutive ids. A merge reads
-    only the buckets its batch touches, merges them with the batch and writes them as a
-    new version folder, partitioned by bucket; a small log then records (bucket, version,
-    folder) for each bucket written. Every attempt has a folder of its own. Readers take each bucket's
-    newest logged version, so a merge costs the size of the buckets it touches, not of the
-    whole table, and a merge that fails half-way leaves the table as it was. Merging
-    keeps, per crash, the report with the greatest RPT_TS (ties settled on the other
+    Merging keeps, per crash, the report with the greatest RPT_TS (ties settled on the other
     columns), which makes it idempotent and order-independent: re-applying a batch changes
     nothing and an older report never replaces a newer one.
     """
 
     def __init__(self, spark: SparkSession, path: str, bucket_width: int = 100_000):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.log_path = f"{self.path}/_versions"
-        self.bucket_width = bucket_width
-
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.log_path)
-        except Exception as err:  # the log does not exist before the first merge
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
-
-    def latest_version(self) -> int:
-        log = self._log()
-        return 0 if log is None else int(log.agg(F.max("VERSION")).first()[0] or 0)
-
-    def _bucket_versions(self, buckets: list[int] | None = None) -> dict[int, tuple[int, str]]:
-        # One row per bucket: bounded by the id range over the bucket width, not by rows.
-        log = self._log()
-        if log is None:
-            return {}
-        if buckets is not None:
-            log = log.where(F.col("BUCKET").isin(buckets))
-        newest = F.max(F.struct("VERSION", "FOLDER"))
-        return {r[0]: tuple(r[1]) for r in log.groupBy("BUCKET").agg(newest).collect()}
-
-    def _read(self, versions: dict[int, tuple[int, str]]) -> DataFrame | None:
-        if not versions:
-            return None
-        paths = [f"{self.path}/{folder}/BUCKET={b}" for b, (_, folder) in sorted(versions.items())]
-        return self.spark.read.parquet(*paths)
-
-    def current(self) -> DataFrame | None:
-        """The current-state table, or None before the first merge."""
-        return self._read(self._bucket_versions())
-
-    def merge(self, batch: DataFrame) -> int:
-        """Upsert ``batch`` and return the table's version number after the merge."""
-        bucket = F.floor(F.col("CRASH_ID") / self.bucket_width).cast("long")
-        # The batch's newest reports are read twice (bucket list, merge); its lineage is
-        # one aggregate over the batch, so it is cached rather than checkpointed.
-        incoming = reports.current_reports(batch).withColumn("BUCKET", bucket).cache()
-        try:
-            touched = {r[0] for r in incoming.select("BUCKET").distinct().collect()}
-            versions = self._bucket_versions()
-            latest = max((version for version, _ in versions.values()), default=0)
-            if not touched:
-                return latest
-            existing = self._read({b: v for b, v in versions.items() if b in touched})
-            fresh = incoming.drop("BUCKET")
-            merged = fresh if existing is None else reports.merge_reports(existing, fresh)
-            version = latest + 1
-            folder = f"v{version:05d}-{uuid.uuid4().hex[:12]}"
-            sinks.write_parquet(merged.withColumn("BUCKET", bucket).repartition("BUCKET"), f"{self.path}/{folder}",
-                                partition_by=["BUCKET"])
-        finally:
-            incoming.unpersist()
-        log = self.spark.createDataFrame([(int(b), version, folder) for b in sorted(touched)],
-                                         "BUCKET long, VERSION int, FOLDER string")
-        log.coalesce(1).write.mode("append").parquet(self.log_path)
-        return version
+        super().__init__(spark, path, id_range(bucket_width), reports.current_reports)
+
+
+class CrashHistoryTable(MergedTable):
+    """Every version of every crash report with the time it was valid.
+
+    A report that arrives out of order takes its place between its neighbours, whose validity
+    is cut accordingly; re-applying a batch changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, bucket_width: int = 100_000):
+        super().__init__(spark, path, id_range(bucket_width), reports.report_versions)
+
+    def as_of(self, moment: str) -> DataFrame:
+        """The crash table as it was at ``moment`` (a timestamp): each crash's valid report."""
+        at = F.lit(moment).cast("timestamp_ntz")
+        valid = self.current().where((F.col("RPT_TS") <= at) & (F.col("VALID_TO").isNull() | (F.col("VALID_TO") > at)))
+        return valid.drop(*reports.VERSION_COLUMNS)
+
+
+def merge_by_year(table: MergedTable, crashes: DataFrame) -> None:
+    """Merge reports into ``table``, one batch for each year in which they arrived."""
+    years = [r[0] for r in crashes.select(F.year("RPT_TS").alias("y")).where("y IS NOT NULL").distinct().orderBy("y").collect()]
+    for year in years:
+        # A range of arrival times reaches the scan; rows are stored in that order.
+        start, end = (F.lit(f"{n:04d}-01-01 00:00:00").cast(crashes.schema["RPT_TS"].dataType) for n in (year, year + 1))
+        table.merge(crashes.where((F.col("RPT_TS") >= start) & (F.col("RPT_TS") < end)))
 
 
 # ---------------------------------------------------------------------------------------
@@ -257,6 +217,26 @@ def person_vehicle_build(tables: CrashTables, output_path: str) -> DataFrame:
     return tables.spark.read.parquet(output_path)
 
 
+def person_master_build(persons: DataFrame, output_dir: str) -> DataFrame:
+    """Write one merged row per person to ``<output_dir>/persons`` and return it.
+
+    All distinct copies of persons whose copies disagree go to ``<output_dir>/review``, with the
+    columns in conflict, for someone to decide.
+    """
+    master = profiles.person_master(persons)
+    sinks.write_parquet(master, f"{output_dir}/persons")
+    written = persons.sparkSession.read.parquet(f"{output_dir}/persons")
+    disputed = written.where(F.size("CONFLICTS") > 0).select(*profiles.PERSON_KEY, "CONFLICTS")
+    sinks.write_parquet(dedup(persons).join(disputed, profiles.PERSON_KEY), f"{output_dir}/review")
+    return written
+
+
+def crash_case_file_build(tables: CrashTables, output_path: str) -> DataFrame:
+    """Write one nested case file per crash to ``output_path`` and return them read back."""
+    sinks.write_parquet(profiles.case_files(tables), output_path)
+    return tables.spark.read.parquet(output_path)
+
+
 # ---------------------------------------------------------------------------------------
 # The ten-analysis report job
 

@@ -16,9 +16,10 @@ from crashlens.functions import calendar as C
 from crashlens.functions import predicates as P
 from crashlens.functions import text as X
 from crashlens.operators import reports
-from crashlens.sources.tables import dedup
+from crashlens.sources.tables import CrashTables, dedup
 
 UNIT_KEY = ["CRASH_ID", "UNIT_NBR"]
+PERSON_KEY = [*UNIT_KEY, "PRSN_NBR"]
 
 
 def _per_unit(persons: DataFrame, *attrs: str, **measures) -> DataFrame:
@@ -166,7 +167,7 @@ def unlicensed_driver_share_by_state(persons: DataFrame, units: DataFrame) -> Da
 def vehicle_age_fatality(crashes: DataFrame, units: DataFrame, persons: DataFrame,
                          max_age: int = 40) -> DataFrame:
     """Units and units with a death by vehicle age (crash year minus model year)."""
-    years = (reports.current_reports(crashes).where(F.col("CRASH_TS").isNotNull())
+    years = (reports.current_reports(crashes, ["CRASH_TS"]).where(F.col("CRASH_TS").isNotNull())
              .select("CRASH_ID", C.year().alias("_year")))
     aged = (units.where(F.col("VEH_MOD_YEAR").isNotNull()).select(*UNIT_KEY, "VEH_MOD_YEAR")
             .join(years, "CRASH_ID")
@@ -369,3 +370,74 @@ def drug_positive_driver_share_by_age_band(persons: DataFrame) -> DataFrame:
         P.count_if(result == "Positive").alias("POSITIVE"))
     # A band where nobody was tested has no share (null), not an error.
     return out.withColumn("POSITIVE_SHARE", F.try_divide(F.col("POSITIVE"), F.col("TESTED")))
+
+
+def death_count_reconciliation(persons: DataFrame, units: DataFrame) -> DataFrame:
+    """Crashes whose deaths by person records, by injury severities and by unit records differ.
+
+    Copies of a person or unit are reduced to one row first, so they never raise a number.
+    """
+    none = F.lit(0)
+    people = persons.groupBy(*PERSON_KEY).agg(
+        F.max(F.when(P.is_killed(), 1).otherwise(0)).alias("_dead"),
+        F.max(F.when(F.col("PRSN_INJRY_SEV_ID") == vocab.KILLED, 1).otherwise(0)).alias("_killed"))
+    vehicles = units.groupBy(*UNIT_KEY).agg(F.coalesce(F.max("DEATH_CNT"), none).alias("_deaths"))
+    both = people.select("CRASH_ID", "_dead", "_killed", none.alias("_deaths")).unionByName(
+        vehicles.select("CRASH_ID", none.alias("_dead"), none.alias("_killed"), "_deaths"))
+    counts = both.groupBy("CRASH_ID").agg(
+        F.sum("_dead").alias("PERSONS_DEAD"), F.sum("_killed").alias("PERSONS_KILLED"), F.sum("_deaths").alias("UNIT_DEATHS"))
+    return counts.where((F.col("PERSONS_DEAD") != F.col("PERSONS_KILLED")) | (F.col("PERSONS_DEAD") != F.col("UNIT_DEATHS")))
+
+
+def restraint_outcomes_by_seat(persons: DataFrame, restraints: DataFrame) -> DataFrame:
+    """Death and injury rates by person type, restraint and airbag; a person recorded with several
+    restraints counts under each, one without a record under null."""
+    pairs = persons.join(restraints, PERSON_KEY, "left")
+    out = pairs.groupBy("PRSN_TYPE_ID", "PRSN_REST_ID", "PRSN_AIRBAG_ID").agg(
+        F.count(F.lit(1)).alias("PERSONS"), P.count_if(P.is_killed()).alias("KILLED"), P.count_if(P.is_injured()).alias("INJURED"))
+    return out.withColumn("DEATH_RATE", F.col("KILLED") / F.col("PERSONS")).withColumn(
+        "INJURY_RATE", F.col("INJURED") / F.col("PERSONS"))
+
+
+def person_master(persons: DataFrame) -> DataFrame:
+    """One row per person: each column's one known value, null where copies know none or disagree.
+
+    ``COPIES`` counts the person's distinct rows; ``CONFLICTS`` names the columns on which they
+    disagree. A column's least and greatest values tell whether it has one, so a person's copies
+    never need to be brought together.
+    """
+    values = [c for c in persons.columns if c not in PERSON_KEY]
+    merged = dedup(persons).groupBy(*PERSON_KEY).agg(
+        F.count(F.lit(1)).alias("COPIES"), *[F.min(c).alias(f"_low_{c}") for c in values], *[F.max(c).alias(f"_high_{c}") for c in values])
+    agreed = {c: F.col(f"_low_{c}") == F.col(f"_high_{c}") for c in values}
+    return merged.select(
+        *[c if c in PERSON_KEY else F.when(agreed[c], F.col(f"_low_{c}")).alias(c) for c in persons.columns], "COPIES",
+        F.array_compact(F.array(*[F.when(~agreed[c], F.lit(c)) for c in sorted(values)])).alias("CONFLICTS"))
+
+
+# Arrays of a case file and the extracts they hold.
+CASE_PARTS = {
+    "UNITS": "units", "PERSONS": "primary_person", "CHARGES": "charges", "DAMAGES": "damages",
+    "ENDORSEMENTS": "endorsements", "RESTRICTIONS": "restrictions", "RESTRAINTS": "restraint_use",
+}
+
+
+def case_files(tables: CrashTables) -> DataFrame:
+    """One row per crash in any extract: its current report and all distinct rows filed under it.
+
+    Every row of the eight extracts becomes a struct in its table's column; one aggregation by
+    crash then collects them all, without a join. Elements are sorted by their columns in order.
+    """
+    report = [c for c in tables.raw("crashes").columns if c != "CRASH_ID"]
+    ranked = reports.report_rank(tables.raw("crashes").columns)
+    parts = {"REPORT": tables.raw("crashes").select("CRASH_ID", ranked.alias("REPORT"))}
+    for name, table in CASE_PARTS.items():
+        rows = tables.raw(table)
+        parts[name] = rows.select("CRASH_ID", F.struct(*[c for c in rows.columns if c != "CRASH_ID"]).alias(name))
+    rows = None
+    for part in parts.values():
+        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+    files = rows.groupBy("CRASH_ID").agg(
+        F.max("REPORT").alias("REPORT"), *[F.sort_array(F.collect_set(name)).alias(name) for name in CASE_PARTS])
+    ordered = F.when(F.col("REPORT").isNotNull(), F.struct(*[F.col(f"REPORT.{c}").alias(c) for c in report]))
+    return files.withColumn("REPORT", ordered)

@@ -16,6 +16,7 @@ from crashlens.functions import calendar as C
 from crashlens.functions import predicates as P
 from crashlens.operators import reports
 from crashlens.operators.order_stats import exact_median
+from crashlens.operators.proximity import followers
 
 LATE_HOURS = 720.0
 
@@ -33,7 +34,8 @@ def _with_deaths(current: DataFrame, persons: DataFrame) -> DataFrame:
 
 
 def _dated(crashes: DataFrame) -> DataFrame:
-    return reports.current_reports(crashes).where(F.col("CRASH_TS").isNotNull())
+    """Time and county of each crash's current report, where the time is known."""
+    return reports.current_reports(crashes, ["CRASH_TS", "CNTY_ID"]).where(F.col("CRASH_TS").isNotNull())
 
 
 def crashes_by_county_month(crashes: DataFrame, persons: DataFrame) -> DataFrame:
@@ -76,7 +78,7 @@ def weather_light_severity(crashes: DataFrame, persons: DataFrame) -> DataFrame:
 
 def speed_limit_fatality_rate(crashes: DataFrame, persons: DataFrame) -> DataFrame:
     """Fatal-crash share by posted speed limit (-1 and null are groups of their own)."""
-    df = _with_deaths(reports.current_reports(crashes), persons)
+    df = _with_deaths(reports.current_reports(crashes, ["CRASH_SPEED_LIMIT"]), persons)
     return _fatal_share(df, "CRASH_SPEED_LIMIT")
 
 
@@ -112,7 +114,7 @@ def county_fatal_rank_by_year(crashes: DataFrame, persons: DataFrame, top: int =
 
 
 def _first_report_lags(crashes: DataFrame) -> DataFrame:
-    first = reports.first_reports(crashes).where(F.col("CRASH_TS").isNotNull())
+    first = reports.first_reports(crashes, ["CNTY_ID", "CRASH_TS", "RPT_TS"]).where(F.col("CRASH_TS").isNotNull())
     return first.select(
         "CRASH_ID", "CNTY_ID", "CRASH_TS",
         F.timestamp_diff("MICROSECOND", F.col("CRASH_TS"), F.col("RPT_TS")).alias("LAG_MICROS"))
@@ -142,3 +144,15 @@ def late_report_share_by_month(crashes: DataFrame) -> DataFrame:
     out = (lags.groupBy(C.year().alias("CRASH_YEAR"), C.month().alias("CRASH_MONTH"))
            .agg(F.count(F.lit(1)).alias("CRASHES"), P.count_if(hours > LATE_HOURS).alias("LATE_CRASHES")))
     return out.withColumn("LATE_SHARE", F.col("LATE_CRASHES") / F.col("CRASHES"))
+
+
+def secondary_crashes(crashes: DataFrame, hours: float = 2.0, km: float = 5.0) -> DataFrame:
+    """Pairs of crashes, the second later than the first by at most ``hours`` and within ``km``."""
+    located = reports.current_reports(crashes, ["CRASH_TS", "LATITUDE", "LONGITUDE"]).where(
+        F.col("CRASH_TS").isNotNull() & F.col("LATITUDE").isNotNull() & F.col("LONGITUDE").isNotNull()
+        & ((F.col("LATITUDE") != 0.0) | (F.col("LONGITUDE") != 0.0)))
+    timed = located.withColumn("_micros", reports.micros("CRASH_TS"))
+    pairs = followers(timed, "CRASH_ID", "_micros", "LATITUDE", "LONGITUDE", round(hours * C.MICROS_PER_HOUR), km)
+    return pairs.select(
+        F.col("first").alias("PRIMARY_CRASH_ID"), F.col("second").alias("SECONDARY_CRASH_ID"),
+        (F.col("micros_after") * 60 / C.MICROS_PER_HOUR).alias("MINUTES_AFTER"), F.col("km").alias("DISTANCE_KM"))

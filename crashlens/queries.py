@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.models import classifiers as M
+from crashlens.models import forecast
 from crashlens.operators import reports
 from crashlens.plans import analyses as A
 from crashlens.plans import builds as B
+from crashlens.plans import patterns as N
 from crashlens.plans import profiles as R
 from crashlens.plans import sketches as S
 from crashlens.plans import timeseries as T
@@ -350,16 +352,32 @@ def merge_crash_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     arrival order, and return the final table."""
     crashes = _tables(spark, base_dir).raw("crashes")
     table = B.CrashStateTable(spark, sinks.run_folder(spark, "merge_crash_reports"))
-    year = F.year("RPT_TS")
-    years = [r[0] for r in crashes.where("RPT_TS IS NOT NULL").select(year.alias("y")).distinct().orderBy("y").collect()]
-    for y in years:
-        # A range of arrival times reaches the scan; rows are stored in that order.
-        start, end = (F.lit(f"{n:04d}-01-01 00:00:00").cast(crashes.schema["RPT_TS"].dataType) for n in (y, y + 1))
-        table.merge(crashes.where((F.col("RPT_TS") >= start) & (F.col("RPT_TS") < end)))
+    B.merge_by_year(table, crashes)
     current = table.current()
     return _with_timestamp_type(current if current is not None else reports.current_reports(crashes))
 
 
+def crash_report_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the crash reports into a history table, one batch per report year, and return every
+    version of each report with the time it was valid."""
+    crashes = _tables(spark, base_dir).raw("crashes")
+    table = B.CrashHistoryTable(spark, sinks.run_folder(spark, "crash_report_history"))
+    B.merge_by_year(table, crashes)
+    history = table.current()
+    return _with_timestamp_type(history if history is not None else reports.report_versions(crashes))
+
+
+def person_master_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the person master table and the review table of disputed copies; return the master."""
+    return B.person_master_build(_tables(spark, base_dir).raw("primary_person"), sinks.run_folder(spark, "person_master_build"))
+
+
+def crash_case_file_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write and return one nested case file per crash."""
+    out = sinks.run_folder(spark, "crash_case_file_build")
+    return B.crash_case_file_build(_tables(spark, base_dir), f"{out}/case_files")
+
+
 def crash_fact_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write and return one summary row per crash."""
     out = sinks.run_folder(spark, "crash_fact_build")
@@ -540,3 +558,31 @@ def stream_late_report_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
 def drug_positive_driver_share_by_age_band(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drivers per age band, those with a drug test and the share testing positive."""
     return R.drug_positive_driver_share_by_age_band(_tables(spark, base_dir).persons)
+
+
+def death_count_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Crashes whose death counts disagree between persons, severities and units."""
+    t = _tables(spark, base_dir)
+    return R.death_count_reconciliation(t.raw("primary_person"), t.raw("units"))
+
+
+def restraint_outcomes_by_seat(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Death and injury rates by person type, restraint and airbag."""
+    t = _tables(spark, base_dir)
+    return R.restraint_outcomes_by_seat(t.persons, t.clean("restraint_use"))
+
+
+def crash_circumstance_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sets of circumstances that recur in at least one crash of a hundred, and their deadliness."""
+    t = _tables(spark, base_dir)
+    return N.crash_circumstance_patterns(t.raw("crashes"), t.raw("units"), t.raw("primary_person"))
+
+
+def secondary_crashes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Crashes that followed another within two hours and five kilometres."""
+    return T.secondary_crashes(_tables(spark, base_dir).raw("crashes"))
+
+
+def county_crash_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected crashes per county and month of 2023, from the reports known when it began."""
+    return forecast.county_crash_forecast(_tables(spark, base_dir).raw("crashes"))

@@ -48,6 +48,7 @@ CONTRACT: dict[str, dict[str, T.DataType]] = {
     "damages": {"CRASH_ID": _L, "DAMAGED_PROPERTY": _S},
     "endorsements": {"CRASH_ID": _L, "UNIT_NBR": _I, "DRVR_LIC_ENDORS_ID": _S},
     "restrictions": {"CRASH_ID": _L, "UNIT_NBR": _I, "DRVR_LIC_RESTRIC_ID": _S},
+    "restraint_use": {"CRASH_ID": _L, "UNIT_NBR": _I, "PRSN_NBR": _I, "PRSN_REST_ID": _S},
 }
 
 TABLE_NAMES = tuple(CONTRACT)
@@ -55,6 +56,9 @@ TABLE_NAMES = tuple(CONTRACT)
 # The four extracts the ten analyses read.
 ANALYSIS_TABLES = ("primary_person", "units", "charges", "damages")
 
+# The extracts whose keys are validated.
+KEYED_TABLES = ("crashes", "units", "primary_person", "charges", "damages", "endorsements", "restrictions")
+
 
 def contract_schema(name: str) -> T.StructType:
     """The declared schema of a table, all columns nullable."""

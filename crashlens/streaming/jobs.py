@@ -1,26 +1,25 @@
 """Structured Streaming jobs over arriving crash, person and charge rows.
 
-Each job has two parts: a function that builds the streaming DataFrame (what to
-compute) and a ``run_*`` function that runs it into a Parquet file sink with a
-checkpoint, until the source is caught up, and returns the job's table read back. Run
-again with the same output folder, a job resumes where it stopped.
-
-Exact de-duplication over a stream (``dropDuplicates`` on all columns) keeps one state
-entry per distinct row; on a cluster, use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``) so that state lives on local disk
-and in checkpoints rather than in executor memory.
+Each ``run_*`` function processes everything that has arrived since its last run, then stops,
+and returns the job's table. Run again with the same output folder, a job resumes where it
+stopped. Jobs that only ever add rows write through the file sink. Jobs whose tables change
+merge every micro-batch into :class:`MergedTable` tables; these record the batch's number, so a
+batch that is replayed after a stop is not counted twice. What a batch changes is worked out
+against the tables as they were before that batch, also when it is replayed.
+
+Exact de-duplication over a stream keeps one state entry per distinct row. It uses the RocksDB
+state store, which holds them on local disk and in checkpoints rather than in memory.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from crashlens.functions import predicates as P
 from crashlens.operators import reports
-from crashlens.streaming import state
-from crashlens.streaming.sources import read_sink, run_until_caught_up, stream_table
+from crashlens.sources.merged_table import MergedTable, id_range
+from crashlens.streaming.sources import merge_until_caught_up, read_sink, run_until_caught_up, stream_table
 
 UNIT_KEY = ["CRASH_ID", "UNIT_NBR"]
 
@@ -29,14 +28,6 @@ def _paths(out_dir: str) -> tuple[str, str]:
     return f"{out_dir}/table", f"{out_dir}/_checkpoint"
 
 
-def _static(df: DataFrame) -> DataFrame:
-    """Materialise the static side of a stream-static join once, so micro-batches read
-    it instead of recomputing it from the raw extract every time."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.cache()
-
-
 def _as_timestamp(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast("timestamp").alias(c) if t == "timestamp_ntz" else F.col(c)
                        for c, t in df.dtypes])
@@ -67,49 +58,59 @@ def run_dedup_persons(spark: SparkSession, source_dir: str, out_dir: str) -> Dat
 # Current report per crash ----------------------------------------------------------------
 
 
-def current_report_changes(crashes: DataFrame) -> DataFrame:
-    """Stream of changes of each crash's current report, with the report each replaced."""
-    return crashes.groupBy("CRASH_ID").applyInPandasWithState(
-        state.current_report_changes, state.REPORT_CHANGE_SCHEMA, state.REPORT_STATE_SCHEMA,
-        "append", GroupStateTimeout.NoTimeout)
+def current_state_table(spark: SparkSession, out_dir: str) -> MergedTable:
+    """The current report of every crash seen by a job."""
+    return MergedTable(spark, f"{out_dir}/current", id_range(), reports.current_reports)
 
 
-def current_state_from_changes(changes: DataFrame) -> DataFrame:
-    """The current report per crash: each crash's highest-ranked change."""
-    return reports.current_reports(changes.select(*state.CRASH_COLUMNS))
+def run_current_crash_state(spark: SparkSession, source_dir: str, out_dir: str,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Merge arriving reports into the current-state crash table; return it."""
+    state = current_state_table(spark, out_dir)
+    stream = stream_table(spark, source_dir, "crashes", max_files_per_trigger=max_files_per_trigger)
+    merge_until_caught_up(stream, f"{out_dir}/_checkpoint", state.merge)
+    return _as_timestamp(_content(state, stream))
 
 
-def county_day_counts_from_changes(changes: DataFrame) -> DataFrame:
-    """Crashes per (county, date) of their current report, from the change log.
+def _content(table: MergedTable, like: DataFrame) -> DataFrame:
+    """The table, or no rows with the columns of ``like`` before anything has arrived."""
+    current = table.current()
+    return table.spark.createDataFrame([], like.schema) if current is None else current
 
-    Every change adds the crash at its new county and date and removes it from the
-    county and date of the report it replaced, so the sums count each crash once,
-    where its current report puts it.
-    """
-    plus = changes.where(F.col("CRASH_TS").isNotNull()).select(
-        "CNTY_ID", F.to_date("CRASH_TS").alias("CRASH_DATE"), F.lit(1).alias("_d"))
-    minus = changes.where(F.col("HAS_PREV") & F.col("PREV_CRASH_TS").isNotNull()).select(
-        F.col("PREV_CNTY_ID").alias("CNTY_ID"), F.to_date("PREV_CRASH_TS").alias("CRASH_DATE"),
-        F.lit(-1).alias("_d"))
-    counts = plus.unionByName(minus).groupBy("CNTY_ID", "CRASH_DATE").agg(F.sum("_d").alias("CRASHES"))
-    return counts.where(F.col("CRASHES") > 0).select("CNTY_ID", "CRASH_DATE", F.col("CRASHES").cast("long"))
 
+def summed(*keys: str, count: str):
+    """For tables of counts: add up what is known of each key."""
+    return lambda rows: rows.groupBy(*keys).agg(F.sum(count).alias(count))
 
-def run_current_report_changes(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
-    """Run the change stream of current reports; return the change log."""
-    sink, ckpt = _paths(out_dir)
-    run_until_caught_up(current_report_changes(stream_table(spark, source_dir, "crashes")), sink, ckpt)
-    return read_sink(spark, sink)
 
+def county_day_changes(before: DataFrame | None, arrived: DataFrame) -> DataFrame:
+    """What arriving reports change in the crashes per (CNTY_ID, CRASH_DATE).
 
-def run_current_crash_state(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
-    """Keep the current-state crash table up to date; return it."""
-    return _as_timestamp(current_state_from_changes(run_current_report_changes(spark, source_dir, out_dir)))
+    A crash counts where its current report puts it: it is added there, and taken away from
+    where its earlier report had put it.
+    """
+    new = reports.current_reports(arrived)
+    old = new.limit(0) if before is None else before.join(new.select("CRASH_ID"), "CRASH_ID", "left_semi").select(*new.columns)
+    placed = reports.current_reports(old.unionByName(new)).withColumn("CRASHES", F.lit(1)).unionByName(
+        old.withColumn("CRASHES", F.lit(-1)))
+    return placed.where(F.col("CRASH_TS").isNotNull()).groupBy("CNTY_ID", F.to_date("CRASH_TS").alias("CRASH_DATE")).agg(
+        F.sum("CRASHES").alias("CRASHES")).where("CRASHES != 0")
+
+
+def run_crash_counts_by_county_day(spark: SparkSession, source_dir: str, out_dir: str,
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the table of daily crashes per county current as reports and corrections arrive; return it."""
+    state = current_state_table(spark, out_dir)
+    month = F.year("CRASH_DATE") * 12 + F.month("CRASH_DATE")
+    counts = MergedTable(spark, f"{out_dir}/counts", month, summed("CNTY_ID", "CRASH_DATE", count="CRASHES"))
 
+    def merge(arrived: DataFrame, version: int) -> None:
+        counts.merge(county_day_changes(state.near(arrived, version - 1), arrived), version)
+        state.merge(arrived, version)
 
-def run_crash_counts_by_county_day(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
-    """Keep daily crash counts per county current as reports and corrections arrive."""
-    return county_day_counts_from_changes(run_current_report_changes(spark, source_dir, out_dir))
+    stream = stream_table(spark, source_dir, "crashes", max_files_per_trigger=max_files_per_trigger)
+    merge_until_caught_up(stream, f"{out_dir}/_checkpoint", merge)
+    return _content(counts, county_day_changes(None, spark.createDataFrame([], stream.schema))).where("CRASHES > 0")
 
 
 # Windowed counts with a lateness bound ---------------------------------------------------
@@ -164,66 +165,100 @@ def run_late_report_monitor(spark: SparkSession, source_dir: str, out_dir: str,
     return read_sink(spark, sink)
 
 
-# Fatal-crash alerts ----------------------------------------------------------------------
+# Deaths ----------------------------------------------------------------------------------
 
 
-def killed_changes(persons: DataFrame) -> DataFrame:
-    """Per crash, its distinct killed rows so far whenever the number grows."""
-    killed = persons.where(P.is_killed())
-    return killed.groupBy("CRASH_ID").applyInPandasWithState(
-        state.killed_row_changes, state.KILLED_CHANGE_SCHEMA, state.KILLED_STATE_SCHEMA,
-        "append", GroupStateTimeout.NoTimeout)
+def new_deaths(deaths: MergedTable, persons: DataFrame, version: int) -> DataFrame:
+    """Killed person rows that arrive for the first time; exact duplicates are one."""
+    killed = persons.where(P.is_killed()).distinct()
+    before = deaths.near(killed, version - 1)
+    return killed if before is None else killed.subtract(before.select(*killed.columns))
 
 
-def run_fatal_crash_alerts(spark: SparkSession, source_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Run the alert stream; return (alerts, killed counts per crash)."""
-    sink, ckpt = _paths(out_dir)
-    run_until_caught_up(killed_changes(stream_table(spark, source_dir, "primary_person")), sink, ckpt)
-    log = read_sink(spark, sink)
-    alerts = log.where(F.col("FIRST_ALERT")).select("CRASH_ID")
-    killed = log.groupBy("CRASH_ID").agg(F.max("KILLED").alias("KILLED"))
-    return alerts, killed
+def killed_rows_table(spark: SparkSession, out_dir: str) -> MergedTable:
+    """The distinct killed person rows seen by a job."""
+    return MergedTable(spark, f"{out_dir}/deaths", id_range(), DataFrame.distinct)
 
 
-# Stream-static enrichment ----------------------------------------------------------------
+def run_fatal_crash_alerts(spark: SparkSession, source_dir: str, out_dir: str,
+                           max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Raise an alert at a crash's first death and keep a table of killed counts per crash; return
+    (alerts with the batch that raised them, killed counts)."""
+    deaths = killed_rows_table(spark, out_dir)
+    killed = MergedTable(spark, f"{out_dir}/killed", id_range(), summed("CRASH_ID", count="KILLED"))
+    alerts = MergedTable(spark, f"{out_dir}/alerts", F.col("BATCH"), DataFrame.distinct)
 
-CHARGE_COLUMNS = ("CRASH_ID", "UNIT_NBR", "PRSN_NBR", "CHARGE", "CITATION_NBR")
-UNIT_ENRICHMENT = ("VEH_MAKE_ID", "VEH_LIC_STATE_ID", "VEH_BODY_STYL_ID")
+    def merge(arrived: DataFrame, version: int) -> None:
+        new = new_deaths(deaths, arrived, version).groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("KILLED"))
+        before = killed.near(new, version - 1)
+        first = new if before is None else new.join(before, "CRASH_ID", "left_anti")
+        alerts.merge(first.select("CRASH_ID", F.lit(version).alias("BATCH")), version)
+        killed.merge(new, version)
+        deaths.merge(arrived.where(P.is_killed()), version)
 
+    stream = stream_table(spark, source_dir, "primary_person", max_files_per_trigger=max_files_per_trigger)
+    merge_until_caught_up(stream, f"{out_dir}/_checkpoint", merge)
+    none = spark.createDataFrame([], "CRASH_ID long, BATCH int, KILLED long")
+    return _content(alerts, none.select("CRASH_ID", "BATCH")), _content(killed, none.select("CRASH_ID", "KILLED"))
 
-def unit_lookup(units: DataFrame) -> DataFrame:
-    """The unit attributes charges are enriched with, from de-duplicated unit rows."""
-    return units.dropDuplicates().select(*UNIT_KEY, *UNIT_ENRICHMENT)
 
+def county_table(spark: SparkSession, crashes: DataFrame, out_dir: str) -> MergedTable:
+    """The county of each crash's current report, stored by id range for look-ups."""
+    counties = MergedTable(spark, f"{out_dir}/counties", id_range(), DataFrame.distinct)
+    counties.merge(reports.current_reports(crashes, ["CNTY_ID"]), version=1)
+    return counties
 
-def enrich_charges(charges: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Each arriving charge with make, plate state and body style of its unit rows."""
-    return charges.select(*CHARGE_COLUMNS).join(lookup, UNIT_KEY, "left").select(*CHARGE_COLUMNS, *UNIT_ENRICHMENT)
 
+def run_running_deaths_by_county(spark: SparkSession, source_dir: str, crashes: DataFrame, out_dir: str,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep a table of persons killed per county current; return it."""
+    counties, deaths = county_table(spark, crashes, out_dir), killed_rows_table(spark, out_dir)
+    totals = MergedTable(spark, f"{out_dir}/totals", F.lit(0), summed("CNTY_ID", count="KILLED"))
 
-def run_charge_enrichment(spark: SparkSession, source_dir: str, units: DataFrame, out_dir: str) -> DataFrame:
-    """Append enriched charges to a durable table; return it."""
-    sink, ckpt = _paths(out_dir)
-    lookup = _static(unit_lookup(units))
-    run_until_caught_up(enrich_charges(stream_table(spark, source_dir, "charges"), lookup), sink, ckpt)
-    return read_sink(spark, sink)
+    def merge(arrived: DataFrame, version: int) -> None:
+        new = new_deaths(deaths, arrived, version).groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("KILLED"))
+        known = counties.near(new)
+        placed = new.withColumn("CNTY_ID", F.lit(None).cast("int")) if known is None else new.join(known, "CRASH_ID", "left")
+        totals.merge(placed, version)
+        deaths.merge(arrived.where(P.is_killed()), version)
 
+    stream = stream_table(spark, source_dir, "primary_person", max_files_per_trigger=max_files_per_trigger)
+    merge_until_caught_up(stream, f"{out_dir}/_checkpoint", merge)
+    return _content(totals, spark.createDataFrame([], "CNTY_ID int, KILLED long"))
 
-def crash_counties(crashes: DataFrame) -> DataFrame:
-    """County of each crash's current report."""
-    return reports.current_reports(crashes).select("CRASH_ID", "CNTY_ID")
 
+# Enrichment from a stored look-up --------------------------------------------------------
 
-def killed_with_county(persons: DataFrame, counties: DataFrame) -> DataFrame:
-    """Distinct killed person rows as they arrive, with the county of their crash."""
-    killed = persons.where(P.is_killed()).dropDuplicates()
-    return killed.join(counties, "CRASH_ID", "left").select("CRASH_ID", "CNTY_ID")
+CHARGE_COLUMNS = ("CRASH_ID", "UNIT_NBR", "PRSN_NBR", "CHARGE", "CITATION_NBR")
+UNIT_ENRICHMENT = ("VEH_MAKE_ID", "VEH_LIC_STATE_ID", "VEH_BODY_STYL_ID")
 
 
-def run_running_deaths_by_county(spark: SparkSession, source_dir: str, crashes: DataFrame,
-                                 out_dir: str) -> DataFrame:
-    """Keep running totals of persons killed per county; return the totals."""
-    sink, ckpt = _paths(out_dir)
-    counties = _static(crash_counties(crashes))
-    run_until_caught_up(killed_with_county(stream_table(spark, source_dir, "primary_person"), counties), sink, ckpt)
-    return read_sink(spark, sink).groupBy("CNTY_ID").agg(F.count(F.lit(1)).alias("KILLED"))
+def unit_table(spark: SparkSession, units: DataFrame, out_dir: str) -> MergedTable:
+    """The distinct unit rows, stored by id range for look-ups."""
+    table = MergedTable(spark, f"{out_dir}/units", id_range(), DataFrame.distinct)
+    table.merge(units, version=1)
+    return table
+
+
+def enrich_charges(charges: DataFrame, units: DataFrame) -> DataFrame:
+    """Each charge with make, plate state and body style of its unit rows."""
+    found = units.select(*UNIT_KEY, *UNIT_ENRICHMENT)
+    return charges.select(*CHARGE_COLUMNS).join(found, UNIT_KEY, "left").select(*CHARGE_COLUMNS, *UNIT_ENRICHMENT)
+
+
+def run_charge_enrichment(spark: SparkSession, source_dir: str, units: DataFrame, out_dir: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append enriched charges to a durable table; return it. Each micro-batch reads only the id
+    ranges of units that its charges touch."""
+    lookup = unit_table(spark, units, out_dir)
+    enriched = MergedTable(spark, f"{out_dir}/table", F.col("BATCH"), lambda rows: rows)
+
+    def merge(arrived: DataFrame, version: int) -> None:
+        known = lookup.near(arrived)
+        rows = enrich_charges(arrived, units.limit(0) if known is None else known)
+        enriched.merge(rows.withColumn("BATCH", F.lit(version)), version)
+
+    stream = stream_table(spark, source_dir, "charges", max_files_per_trigger=max_files_per_trigger)
+    merge_until_caught_up(stream, f"{out_dir}/_checkpoint", merge)
+    none = enrich_charges(spark.createDataFrame([], stream.schema), units.limit(0))
+    return _content(enriched, none).select(*CHARGE_COLUMNS, *UNIT_ENRICHMENT)

@@ -67,6 +67,8 @@ ALCOHOL_FACTORS = ("UNDER INFLUENCE - ALCOHOL", "HAD BEEN DRINKING")
 # Labels with special meaning.
 NOT_APPLICABLE = "NA"
 UNKNOWN = "UNKNOWN"
+NOT_STATED = "-1"
+KILLED = "KILLED"
 UNLICENSED = "UNLICENSED"
 MOTORCYCLE_DRIVER = "DRIVER OF MOTORCYCLE TYPE VEHICLE"
 

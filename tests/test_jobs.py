@@ -165,3 +165,30 @@ def test_command_line_runs_the_listed_analyses(spark, data_dir, scratch, capsys)
     assert os.path.isdir(f"{scratch}/cli/Analysis2") and os.path.isdir(f"{scratch}/cli/Analysis10")
     with pytest.raises(ValueError):
         main(["--input", f"{data_dir}/sf0.001", "--output", f"{scratch}/cli2", "--analyses", "analysis_2"])
+
+
+def test_history_is_the_same_for_batches_in_any_order(spark, data_dir, scratch):
+    base = f"{data_dir}/odd"
+    crashes = read_table(spark, base, "crashes")
+    table = builds.CrashHistoryTable(spark, f"{scratch}/history")
+    # Rows with every hash of time go into each batch, so reports of one crash arrive out of order.
+    batches = [crashes.where(F.pmod(F.xxhash64("RPT_TS"), F.lit(3)) == n) for n in (2, 0, 2, 1)]
+    for batch in batches:
+        table.merge(batch)
+    _, expected = duckdb_rows(base, reference_sql("crash_report_history"))
+    assert_same_rows(table.current().collect(), expected)
+    now = table.current().where("VALID_TO IS NULL").drop("VERSION_NBR", "VALID_TO")
+    _, current = duckdb_rows(base, reference_sql("merge_crash_reports"))
+    assert_same_rows(now.collect(), current)
+    past = "2020-06-01 00:00:00"
+    known = builds.reports.current_reports(crashes.where(F.col("RPT_TS") <= F.lit(past).cast("timestamp_ntz")))
+    assert table.as_of(past).exceptAll(known).count() == 0 and table.as_of(past).count() == known.count()
+
+
+def test_disputed_copies_go_to_review(spark, data_dir, scratch):
+    persons = read_table(spark, f"{data_dir}/odd", "primary_person")
+    master = builds.person_master_build(persons, scratch)
+    disputed = master.where(F.size("CONFLICTS") > 0)
+    review = spark.read.parquet(f"{scratch}/review")
+    assert review.count() == disputed.agg(F.sum("COPIES")).first()[0] > 0
+    assert review.drop("CONFLICTS").exceptAll(persons.distinct()).count() == 0

@@ -3,8 +3,11 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from crashlens.plans.sql import reference_sql
+from crashlens.sources.merged_table import MergedTable
+from crashlens.sources.tables import TABLE_NAMES, read_table
 from crashlens.streaming import jobs
 
 from compare import assert_same_rows, duckdb_rows
@@ -22,34 +25,55 @@ def _land(source: str, table: str, landing: str, parts: range, n_parts: int, ord
         pq.write_table(data.slice(i * size, size), f"{folder}/part-{i:04d}.parquet")
 
 
-def test_current_state_survives_a_restart(spark, data_dir, scratch):
-    source = f"{data_dir}/odd"
-    landing, out = f"{scratch}/land", f"{scratch}/out"
-    _land(source, "crashes", landing, range(0, 2), 4, "RPT_TS")
-    jobs.run_current_crash_state(spark, landing, out)
-    _land(source, "crashes", landing, range(2, 4), 4, "RPT_TS")
-    table = jobs.run_current_crash_state(spark, landing, out)
-    cols, expected = duckdb_rows(source, reference_sql("stream_current_crash_state"))
-    assert table.columns == cols
-    assert_same_rows(table.collect(), expected)
-    counts = jobs.county_day_counts_from_changes(spark.read.parquet(f"{out}/table"))
-    _, expected_counts = duckdb_rows(source, reference_sql("stream_crash_counts_by_county_day"))
-    assert_same_rows(counts.collect(), expected_counts)
-
-
-def test_reports_arriving_out_of_order_never_replace_newer_ones(spark, data_dir, scratch):
-    source = f"{data_dir}/odd"
-    landing, out = f"{scratch}/land", f"{scratch}/out"
-    data = pq.read_table(f"{source}/crashes.parquet").sort_by([("RPT_TS", "descending")])
-    folder = f"{landing}/crashes.parquet"
-    os.makedirs(folder)
-    half = data.num_rows // 2
-    pq.write_table(data.slice(0, half), f"{folder}/part-0000.parquet")
-    jobs.run_current_crash_state(spark, landing, out)
-    pq.write_table(data.slice(half), f"{folder}/part-0001.parquet")
-    table = jobs.run_current_crash_state(spark, landing, out)
-    _, expected = duckdb_rows(source, reference_sql("stream_current_crash_state"))
-    assert_same_rows(table.collect(), expected)
+# Job, the table it streams, and the order in which its rows arrive.
+MERGING_JOBS = {
+    "stream_current_crash_state": ("crashes", lambda spark, land, out: jobs.run_current_crash_state(spark, land, out, 1)),
+    "stream_crash_counts_by_county_day": (
+        "crashes", lambda spark, land, out: jobs.run_crash_counts_by_county_day(spark, land, out, 1)),
+    "stream_fatal_crash_alerts": (
+        "primary_person", lambda spark, land, out: jobs.run_fatal_crash_alerts(spark, land, out, 1)[1]),
+    "stream_running_deaths_by_county": ("primary_person", lambda spark, land, out: jobs.run_running_deaths_by_county(
+        spark, land, read_table(spark, f"{land}/..", "crashes"), out, 1)),
+}
+
+
+@pytest.mark.parametrize("name", sorted(MERGING_JOBS))
+def test_tables_are_right_after_each_batch_and_a_replay(spark, data_dir, scratch, name, monkeypatch):
+    table, run = MERGING_JOBS[name]
+    source, landing = f"{data_dir}/odd", f"{scratch}/land"
+    crashes = pq.read_table(f"{source}/crashes.parquet")
+    pq.write_table(crashes, f"{scratch}/crashes.parquet")
+    arrived = pq.read_table(f"{source}/{table}.parquet")
+    if table == "crashes":  # newest first: older reports may not replace newer ones
+        arrived = arrived.sort_by([("RPT_TS", "descending")])
+    os.makedirs(f"{landing}/{table}.parquet")
+    size = -(-arrived.num_rows // 4)
+    real_merge, calls = MergedTable.merge, []
+
+    def stopping_merge(self, batch, version=None):
+        # The third batch fails at its last merge, when its other tables are written.
+        calls.append(version)
+        if version == 3 and self.path.endswith(("current", "deaths")):
+            raise RuntimeError("stopped for the test")
+        return real_merge(self, batch, version)
+
+    for part in range(4):
+        pq.write_table(arrived.slice(part * size, size), f"{landing}/{table}.parquet/part-{part}.parquet")
+        if part == 2:
+            monkeypatch.setattr(MergedTable, "merge", stopping_merge)
+            with pytest.raises(Exception, match="stopped for the test"):
+                run(spark, landing, f"{scratch}/out")
+            monkeypatch.setattr(MergedTable, "merge", real_merge)
+        got = run(spark, landing, f"{scratch}/out")
+        so_far = f"{scratch}/so-far-{part}"
+        os.makedirs(so_far)
+        for other in TABLE_NAMES:
+            rows = arrived.slice(0, (part + 1) * size) if other == table else pq.read_table(f"{source}/{other}.parquet")
+            pq.write_table(rows, f"{so_far}/{other}.parquet")
+        cols, expected = duckdb_rows(so_far, reference_sql(name))
+        assert got.columns == cols
+        assert_same_rows(got.collect(), expected)
+    assert 3 in calls
 
 
 def test_ingest_and_person_dedup_resume_without_repeats(spark, data_dir, scratch):
