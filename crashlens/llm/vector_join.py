@@ -50,11 +50,10 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def unit_rows(vectors: list, width: int) -> np.ndarray:
+def unit_rows(vectors: pa.ListArray, width: int) -> np.ndarray:
     """The vectors at unit length in double precision, padded with zeros to ``width``."""
     rows = np.zeros((len(vectors), width))
-    for row, vector in zip(rows, vectors):
-        row[:len(vector)] = vector
+    rows[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
     # A power of two first, so that squares neither overflow nor vanish.
     rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, initial=0))[1][:, None])
     return rows / np.linalg.norm(rows, axis=1)[:, None]
@@ -62,7 +61,7 @@ def unit_rows(vectors: list, width: int) -> np.ndarray:
 
 def principal_directions(classes: DataFrame, width: int, count: int = DIRECTIONS) -> np.ndarray:
     """The ``count`` directions in which a fixed sample of the vectors spreads most."""
-    sample = classes.orderBy("h1", "h2").select("vector").limit(FIT_ROWS).toArrow().column("vector").to_pylist()
+    sample = classes.orderBy("h1", "h2").select("vector").limit(FIT_ROWS).toArrow().column("vector").combine_chunks()
     unit = unit_rows(sample, width)
     return np.linalg.eigh(unit.T @ unit)[1][:, ::-1][:, :count]
 
@@ -73,7 +72,7 @@ def in_grid_order(classes: DataFrame, directions: np.ndarray, reach: float) -> D
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spots = unit_rows(batch.column("vector").to_pylist(), width) @ directions
+            spots = unit_rows(batch.column("vector"), width) @ directions
             cells = np.floor(spots / reach).astype(int)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(list(spots), pa.list_(pa.float64())), pa.array(list(cells), pa.list_(pa.int64()))],
@@ -147,25 +146,30 @@ def close_tiles(spots: np.ndarray, reach: float, a: tuple[int, int], b: tuple[in
 
 
 def _compare(directions: np.ndarray, min_cosine: float, reach: float):
+    width = directions.shape[0]
+    # Single precision finds the rows worth comparing; this is more than its products can be off.
+    margin = (width + 4) * 1.2e-7
+
     def compare(pair: pa.Table) -> pa.Table:
-        members = pair.sort_by("at").column("members").to_pylist()
-        rows = [row for interval in members for row in interval]
-        numbers, copies = (np.array([row[key] for row in rows], dtype=np.int64) for key in ("number", "copies"))
-        unit = unit_rows([row["vector"] for row in rows], directions.shape[0])
-        split = len(members[0])
-        a, b = (0, split), (split, len(rows)) if len(members) > 1 else (0, split)
-        count, root = np.zeros(len(rows), dtype=np.int64), np.arange(len(rows))
+        intervals = pair.sort_by("at").column("members").combine_chunks()
+        rows = intervals.flatten()
+        numbers, copies = rows.field("number").to_numpy(), rows.field("copies").to_numpy()
+        unit = unit_rows(rows.field("vector"), width)
+        single = unit.astype(np.float32)
+        split = intervals.value_lengths()[0].as_py()
+        a, b = (0, split), (split, len(rows)) if len(intervals) > 1 else (0, split)
+        count, root = np.zeros(len(rows)), np.arange(len(rows))
         for x, y in close_tiles(unit @ directions, reach, a, b):
-            linked = unit[x] @ unit[y].T >= min_cosine
-            if x == y:
-                np.fill_diagonal(linked, False)
-            else:
-                count[y] += copies[x] @ linked
-            count[x] += linked @ copies[y]
-            i, j = linked.nonzero()
-            root = connect(root, i + x.start, j + y.start)
+            near = single[x] @ single[y].T >= min_cosine - margin
+            i, j = near.any(axis=1).nonzero()[0] + x.start, near.any(axis=0).nonzero()[0] + y.start
+            linked = (unit[i] @ unit[j].T >= min_cosine) & (i[:, None] != j)
+            count[i] += linked @ copies[j].astype(float)
+            if x != y:
+                count[j] += copies[i].astype(float) @ linked
+            one, other = linked.nonzero()
+            root = connect(root, i[one], j[other])
         found = count.nonzero()[0]
-        return pa.table({"number": numbers[found], "n_links": count[found], "meets": numbers[root[found]]})
+        return pa.table({"number": numbers[found], "n_links": count[found].astype(np.int64), "meets": numbers[root[found]]})
     return compare
 
 
