@@ -123,7 +123,9 @@ def keep_clean(docs: DataFrame, text: str = "text", n_chars: str = "n_chars") ->
     """The documents that pass, with failing lines removed from ``text`` and ``n_chars``
     (where there is such a column) set to the new length; all columns stay."""
     verdict = free_name(docs, "quality")
-    kept = judge(docs, text, verdict).where(F.col(verdict)["kept"])
+    # A filter on the verdict would compute it twice, for the filter and for the text.
+    passed = F.filter(F.array(F.col(verdict)), lambda v: v["kept"])
+    kept = judge(docs, text, verdict).withColumn(verdict, F.explode(passed))
     kept = kept.withColumn(text, F.col(verdict)["clean_text"])
     if n_chars in docs.columns:
         kept = kept.withColumn(n_chars, F.length(text).cast(docs.schema[n_chars].dataType))
