@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.sources.sinks import shared_folder
+
 # What separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 # Python's bytes.split() separates on exactly the same characters.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -41,14 +43,8 @@ def free_name(df: DataFrame, wanted: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder.
-
-    The folder is the cluster's ``spark.checkpoint.dir``. Where none is set (a local
-    session), a folder beside the warehouse is used.
-    """
-    spark = df.sparkSession
-    context = spark.sparkContext
+    """``df`` computed once and kept in the cluster's shared folder, ``spark.checkpoint.dir``."""
+    context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
+        context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint(eager=True)

@@ -5,8 +5,9 @@ reading ever holds more than one chunk of a payload in Python, and digests are c
 from chunk to chunk. Of records with equal payloads, that with the smallest id holds it
 (``response``); the others refer to it (``revisit``).
 
-Each record is a gzip member of its own, as usual for archives. Each task writes one archive into the output folder, which must be shared by the executors
-(a local path, or a store that pyarrow reaches). An archive counts once its task has succeeded:
+Each record is a gzip member of its own, as usual for archives. Each task writes one archive into
+the output folder, which must be shared by the executors (a mounted path, or a store that pyarrow
+reaches). An archive counts once its task has succeeded:
 its path then is in the manifest, and readers only open archives listed there. So a lost
 executor or a repeated task leaves at most an unlisted file behind.
 
@@ -35,10 +36,20 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 _ID = "urn:record:"
 
 
+# Hadoop's names of stores that pyarrow knows by another one.
+_STORE_NAMES = (("s3a://", "s3://"), ("s3n://", "s3://"), ("dbfs:/", "file:///dbfs/"))
+
+
+def store_uri(folder: str) -> str:
+    """The name under which pyarrow finds a folder that Spark names ``folder``."""
+    for name, known in _STORE_NAMES:
+        if folder.startswith(name):
+            return known + folder[len(name):].lstrip("/")
+    return "file://" + folder[5:] if folder.startswith("file:") and not folder.startswith("file://") else folder
+
+
 def _store(folder: str) -> tuple[fs.FileSystem, str]:
-    if folder.startswith("file:") and not folder.startswith("file://"):
-        folder = "file://" + folder[5:]
-    return fs.FileSystem.from_uri(folder)
+    return fs.FileSystem.from_uri(store_uri(folder))
 
 
 def record_chunks(pages: DataFrame, record_id: str = "page_id", url: str = "url", payload: str = "html",

@@ -149,6 +149,22 @@ def test_short_sentences_that_begin_alike_stay(spark):
     assert all(r["text"].split("\n") == rows[r["doc_id"]][1].split("\n")[:2] for r in got)
 
 
+def test_ordinary_sentences_may_recur_in_a_larger_corpus(spark):
+    """Made-up documents: a polite sentence in 10 of 2,000, a footer in 20."""
+    rows = [(n, f"{prose(n, 20)}\n" + ("Thank you so much for your help." if n < 10 else "Read more on the next page." if n < 30 else "The end")
+             + f"\n{prose(n + 5000, 9)}") for n in range(2000)]
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 30").collect()
+    assert len(got) == 30 and all(r["n_dropped"] == (r["doc_id"] >= 10) for r in got)
+
+
+def test_many_dropped_lines_take_time_in_proportion(spark):
+    """Made-up pages that share 12,000 lines: looking each line up among all others would take minutes."""
+    menu = "\n".join(f"{a} {b}" for a, b in itertools.islice(itertools.product(WORDS, WORDS), 12_000))
+    rows = [(n, f"{prose(n, 60_000)}\n{menu}\n{prose(n + 50, 30)}") for n in range(12)]
+    for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        assert r["n_dropped"] == 12_000 and r["text"] == f"{prose(r['doc_id'], 60_000)}\n{prose(r['doc_id'] + 50, 30)}"
+
+
 def test_repeated_spans(docs, texts, empty):
     seen: set[tuple] = set()
     expected = {}
@@ -195,6 +211,11 @@ def test_warc_round_trip(spark, scratch):
                for r in rows if r["last"])
 
 
+def test_warc_folders_by_their_names_in_spark():
+    names = {"s3a://bucket/a": "s3://bucket/a", "dbfs:/mnt/a": "file:///dbfs/mnt/a", "file:/tmp/a": "file:///tmp/a", "hdfs://host/a": "hdfs://host/a"}
+    assert {name: warc.store_uri(name) for name in names} == names
+
+
 def test_toxicity_on_held_out_texts(spark, docs, empty):
     rows = [(n, prose(n, 60) + (" you utter blockhead!" if n % 4 == 0 else ""), int(n % 4 == 0)) for n in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
