@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.common import checkpointed, free_name
-from crashlens.operators.graph import linked_components
+from crashlens.llm.components import smallest_linked
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -141,12 +141,9 @@ def links(prints: DataFrame, max_distance: int = MAX_DISTANCE, crowded: int = CR
 def groups(prints: DataFrame, max_distance: int = MAX_DISTANCE, crowded: int = CROWDED) -> DataFrame:
     """(fingerprint, group) of distinct fingerprints: ``group`` is the smallest fingerprint that
     links reach."""
-    linked = links(prints, max_distance, crowded)
-    # Both ends of a link meet at the value of its first end.
-    meets = linked.select(F.col("a").alias("at"), F.explode(F.array("a", "b")).alias("fingerprint"))
-    found = checkpointed(linked_components(meets, node="fingerprint", value="at"))
+    found = smallest_linked(links(prints, max_distance, crowded)).withColumnRenamed("node", "fingerprint")
     return prints.join(found, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("GROUP_ID", "fingerprint").alias("group"))
+        "fingerprint", F.coalesce("smallest", "fingerprint").alias("group"))
 
 
 def components(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", width: int = SHINGLE_WORDS,
