@@ -9,7 +9,7 @@ Windows only ever run over aggregated rows (days or years of one county).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions import calendar as C
@@ -156,3 +156,36 @@ def secondary_crashes(crashes: DataFrame, hours: float = 2.0, km: float = 5.0) -
     return pairs.select(
         F.col("first").alias("PRIMARY_CRASH_ID"), F.col("second").alias("SECONDARY_CRASH_ID"),
         (F.col("micros_after") * 60 / C.MICROS_PER_HOUR).alias("MINUTES_AFTER"), F.col("km").alias("DISTANCE_KM"))
+
+
+def _month_number(time: str) -> Column:
+    return F.year(time) * 12 + F.month(time)
+
+
+def late_report_completion(crashes: DataFrame, until: str = "2024-01-01") -> DataFrame:
+    """Crashes per county and month as reported before ``until`` (the first of a month), and how many
+    there will be once late reports are in.
+
+    How much a month still grows is taken from older months of all counties: the growth from each
+    age to the next, multiplied from the month's age upward (the chain ladder of insurers).
+    """
+    end = F.lit(f"{until} 00:00:00").cast(crashes.schema["RPT_TS"].dataType)
+    ranked = reports.report_rank(crashes.columns, ["CRASH_TS", "CNTY_ID"])
+    known = crashes.where(F.col("RPT_TS") < end).groupBy("CRASH_ID").agg(F.max(ranked).alias("_r"), F.min("RPT_TS").alias("_first")).select(
+        F.col("_r.CNTY_ID").alias("CNTY_ID"), F.col("_r.CRASH_TS").alias("CRASH_TS"), "_first").where(
+        F.col("CNTY_ID").isNotNull() & (F.col("CRASH_TS") < end))
+    last = int(until[:4]) * 12 + int(until[5:7]) - 1
+    counts = known.groupBy(
+        "CNTY_ID", C.year().alias("CRASH_YEAR"), C.month().alias("CRASH_MONTH"), (F.lit(last) - _month_number("CRASH_TS")).alias("_age"),
+        F.greatest(_month_number("_first") - _month_number("CRASH_TS"), F.lit(0)).alias("_delay")).agg(F.count(F.lit(1)).alias("_n"))
+    # From here on one row for each age and delay in months, whatever the number of crashes.
+    steps = counts.groupBy("_age", "_delay").agg(F.sum("_n").alias("_n")).where("_age > 0").withColumn(
+        "_step", F.explode(F.sequence(F.lit(0), F.col("_age") - 1)))
+    growth = steps.groupBy("_step").agg(
+        F.sum(F.expr("IF(_delay <= _step + 1, _n, 0)")).alias("_later"), F.sum(F.expr("IF(_delay <= _step, _n, 0)")).alias("_sooner"))
+    upward = Window.partitionBy(F.lit(0)).orderBy(F.desc("_step"))
+    factors = growth.select(F.col("_step").alias("_age"), F.product(
+        F.coalesce(F.try_divide("_later", "_sooner"), F.lit(1.0))).over(upward).alias("_factor"))
+    months = counts.groupBy("CNTY_ID", "CRASH_YEAR", "CRASH_MONTH", "_age").agg(F.sum("_n").alias("REPORTED"))
+    return months.join(factors, "_age", "left").select(
+        "CNTY_ID", "CRASH_YEAR", "CRASH_MONTH", "REPORTED", (F.col("REPORTED") * F.coalesce("_factor", F.lit(1.0))).alias("EXPECTED_FINAL"))

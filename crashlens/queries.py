@@ -18,6 +18,7 @@ from crashlens.models import forecast
 from crashlens.operators import reports
 from crashlens.plans import analyses as A
 from crashlens.plans import builds as B
+from crashlens.plans import comparisons as K
 from crashlens.plans import patterns as N
 from crashlens.plans import profiles as R
 from crashlens.plans import sketches as S
@@ -586,3 +587,20 @@ def secondary_crashes(spark: SparkSession, base_dir: str) -> DataFrame:
 def county_crash_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Expected crashes per county and month of 2023, from the reports known when it began."""
     return forecast.county_crash_forecast(_tables(spark, base_dir).raw("crashes"))
+
+
+def driver_fault_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often groups of drivers cause crashes, compared with how often they are merely hit."""
+    t = _tables(spark, base_dir)
+    return K.driver_fault_ratio(t.raw("primary_person"), t.raw("units"))
+
+
+def restraint_effect_within_vehicle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Risk of death with each restraint relative to unrestrained persons in the same vehicles."""
+    t = _tables(spark, base_dir)
+    return K.restraint_effect_within_vehicle(t.raw("primary_person"), t.raw("restraint_use"))
+
+
+def late_report_completion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Crashes per county and month as reported so far, and as expected once late reports are in."""
+    return T.late_report_completion(_tables(spark, base_dir).raw("crashes"))
