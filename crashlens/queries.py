@@ -21,7 +21,9 @@ from crashlens.plans import builds as B
 from crashlens.plans import comparisons as K
 from crashlens.plans import patterns as N
 from crashlens.plans import profiles as R
+from crashlens.plans import releases
 from crashlens.plans import sketches as S
+from crashlens.plans import survival
 from crashlens.plans import timeseries as T
 from crashlens.sources import sinks
 from crashlens.streaming import jobs as J
@@ -604,3 +606,26 @@ def restraint_effect_within_vehicle(spark: SparkSession, base_dir: str) -> DataF
 def late_report_completion(spark: SparkSession, base_dir: str) -> DataFrame:
     """Crashes per county and month as reported so far, and as expected once late reports are in."""
     return T.late_report_completion(_tables(spark, base_dir).raw("crashes"))
+
+
+def vehicle_recrash_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of vehicles of each body style that haven't crashed again after so many days."""
+    t = _tables(spark, base_dir)
+    return survival.vehicle_recrash_survival(t.raw("units"), t.raw("crashes"))
+
+
+def county_package_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write a package of all records for each county; return what each package holds."""
+    return releases.county_package_export(_tables(spark, base_dir), sinks.run_folder(spark, "county_package_export"))
+
+
+def public_person_release(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write and return person records whose description at least ten released persons share."""
+    out = sinks.run_folder(spark, "public_person_release")
+    return releases.public_person_release(_tables(spark, base_dir).raw("primary_person"), f"{out}/persons")
+
+
+def alcohol_involvement_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every driver, tested or not, the probability of a positive alcohol test."""
+    t = _tables(spark, base_dir)
+    return M.alcohol_involvement_estimate(t.raw("primary_person"), t.raw("units"), t.raw("crashes"), t.raw("charges"))
