@@ -1,14 +1,19 @@
 """Removing long word sequences that repeat across documents, by a compacted de Bruijn graph.
 
-Every ``WINDOW`` consecutive words of a document are an edge of the graph. Consecutive windows
-form a path, cut where the window's *anchor* changes (the smallest-hashed run of ``ANCHOR``
-words in it). Anchors depend on a window's words alone, so documents that share a passage cut
-it at the same places, and inside it their paths are equal: one row each, however many
-documents hold it. A path that occurs in an earlier document is a repeat as a whole.
+Every ``WINDOW`` consecutive words of a document are an edge of the graph. A document's edges are
+first strung together where they lie, up to where their *anchor* changes (the smallest-hashed run
+of ``ANCHOR`` words in a window). Anchors depend on a window's words alone, so documents that
+share a passage cut it at the same places: one row for each piece instead of one for each edge.
 
-Only where documents part ways, at a passage's ends or a changed word, do different paths have
-an anchor in common. For those, one occurrence of each is looked up at its source coordinates
-and its windows are compared word for word, by digests of the words within the anchor's group.
+Pieces found in several documents are then compacted. A piece continues the one before it if that
+one precedes it wherever it occurs, and occurs nowhere else; a join of the pieces with their
+predecessors tells. What continues without a branch is one path, read off in order from the
+document where it occurs first.
+
+Hashes only propose repeats. Each occurrence of a path is looked up at its coordinates, and counts as
+a repeat if an earlier document has the same words there, by their SHA-256 digest. Where documents part
+ways, at a passage's ends or a changed word, different pieces have an anchor in common; the
+windows of those are looked up one by one.
 
 A word is removed if a window over it also starts in a document with a smaller id. Windows are
 judged on the input, so removals don't depend on each other.
@@ -19,11 +24,12 @@ id don't repeat each other, so repeated rows stay alike.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.common import checkpointed
@@ -56,8 +62,8 @@ def _runs(values: np.ndarray, length: int) -> np.ndarray:
     return found
 
 
-def paths(words: list[bytes], window: int = WINDOW, anchor: int = ANCHOR) -> list[tuple[int, int, int, int]]:
-    """(first window, windows, anchor hash, hash of the words) of each path of a text."""
+def pieces(words: list[bytes], window: int = WINDOW, anchor: int = ANCHOR) -> list[tuple[int, int, int, int]]:
+    """(first window, windows, anchor hash, hash of the words) of each piece of a text."""
     if len(words) < window:
         return []
     keys = _runs(_digests(words), anchor)
@@ -76,64 +82,90 @@ def _columns(rows: list[tuple], types: list[pa.DataType]) -> list[pa.Array]:
     return [pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [()] * len(types), types)]
 
 
-def _all_paths(plain: DataFrame, window: int, anchor: int) -> DataFrame:
+def _all_pieces(plain: DataFrame, window: int, anchor: int) -> DataFrame:
+    """The pieces of every document; ``before`` is the content of the piece before, 0 for the first."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(doc, check, *path) for doc, check, text in zip(
-                batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2))
-                for path in paths((text.as_py() or b"").split(), window, anchor)]
+            rows = []
+            for doc, check, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                before = 0
+                for piece in pieces((text.as_py() or b"").split(), window, anchor):
+                    rows.append((doc, check, *piece, before))
+                    before = piece[-1]
             yield pa.RecordBatch.from_arrays(
-                _columns(rows, [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]),
-                ["doc", "check", "first", "windows", "anchor", "content"])
+                _columns(rows, [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]),
+                ["doc", "check", "first", "windows", "anchor", "content", "before"])
+
+    return plain.mapInArrow(found, "doc long, check int, first int, windows int, anchor long, content long, before long")
+
 
-    return plain.mapInArrow(found, "doc long, check int, first int, windows int, anchor long, content long")
+def compacted(repeated: DataFrame) -> DataFrame:
+    """(anchor, content, windows) of every path: its first piece and the windows of all its pieces.
 
+    ``repeated`` has a row for each piece found in several documents: its first occurrence
+    (``source``), how often it occurs (``n``), and the least and greatest piece ``before`` it.
+    """
+    previous = repeated.select(F.col("content").alias("before"), F.col("n").alias("n_before"))
+    continues = F.coalesce((F.col("before") == F.col("other_before")) & (F.col("n") == F.col("n_before")), F.lit(False))
+    # Pieces of one path occur equally often and side by side, so they first occur in the same document.
+    in_order = Window.partitionBy("source.doc", "source.check").orderBy("source.first")
+    numbered = repeated.join(previous, "before", "left").withColumn("path", F.sum((~continues).cast("int")).over(in_order))
+    return numbered.groupBy("source.doc", "source.check", "path").agg(
+        F.min_by(F.struct("anchor", "content"), "source.first").alias("start"), F.sum("source.windows").cast("int").alias("windows")
+    ).select("start.*", "windows")
 
-def _windows(placed: DataFrame, window: int) -> DataFrame:
-    """(doc, anchor, content, offset, words) of every window of the paths listed in ``spots``."""
+
+def _looked_up(placed: DataFrame, window: int) -> DataFrame:
+    """(doc, check, anchor, words, first, windows) of the ``spots`` of each document: a digest of the
+    words of each spot, or of each window in it."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from xxhash import xxh3_64_digest
+
         for batch in batches:
-            for doc, text, spots in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+            for doc, check, text, spots in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), batch.column(3)):
                 words, rows = (text.as_py() or b"").split(), []
                 for spot in spots.as_py():
-                    parts = [b" ".join(words[a:a + window]) for a in range(spot["first"], spot["first"] + spot["windows"])]
-                    rows += [(doc, spot["anchor"], spot["content"], offset, digest) for offset, digest
-                             in enumerate(_digests(parts).view(np.int64).tolist())]
+                    first, windows, key = spot["first"], spot["windows"], spot["anchor"]
+                    if spot["whole"]:
+                        digest = hashlib.sha256(b" ".join(words[first:first + windows + window - 1])).digest()
+                        rows.append((doc, check, key, digest, first, windows))
+                    else:
+                        rows += [(doc, check, key, xxh3_64_digest(b" ".join(words[at:at + window])), at, 1)
+                                 for at in range(first, first + windows)]
                 yield pa.RecordBatch.from_arrays(
-                    _columns(rows, [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]),
-                    ["doc", "anchor", "content", "offset", "words"])
+                    _columns(rows, [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.int32(), pa.int32()]),
+                    ["doc", "check", "anchor", "words", "first", "windows"])
 
-    return placed.mapInArrow(found, "doc long, anchor long, content long, offset int, words long")
+    return placed.mapInArrow(found, "doc long, check int, anchor long, words binary, first int, windows int")
 
 
 def repeats(plain: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
     """(doc, check, spans) of documents with repeats; a span (first, windows) is a run of windows
     that also start in an earlier document. ``plain`` holds doc, check and text (binary)."""
-    # Paths are needed several times; as Parquet they take half the space of a checkpoint.
-    folder = run_folder(plain.sparkSession, "repeated_spans")
-    _all_paths(plain, window, anchor).write.parquet(folder)
-    every = plain.sparkSession.read.parquet(folder)
-    path = ["anchor", "content"]
+    spark = plain.sparkSession
+    # What is needed several times takes half the space of a checkpoint as Parquet.
+    folder = run_folder(spark, "repeated_spans")
+    _all_pieces(plain, window, anchor).write.parquet(f"{folder}/pieces")
+    every = spark.read.parquet(f"{folder}/pieces")
+    piece = ["anchor", "content"]
     branching = every.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b")).where(
         "a != b").select("anchor", F.lit(True).alias("branches"))
-    distinct = checkpointed(every.groupBy(*path).agg(
-        F.min(F.struct("doc", "check", "first", "windows")).alias("source"), F.count(F.lit(1)).alias("n"))
-        .join(branching, "anchor", "left").where("n > 1 OR branches"))
-    spots = distinct.where("branches").groupBy("source.doc", "source.check").agg(
-        F.collect_list(F.struct("source.first", "source.windows", *path)).alias("spots"))
-    looked_up = _windows(plain.join(spots, ["doc", "check"]).select("doc", "text", "spots"), window)
-    earliest = looked_up.groupBy("anchor", "words").agg(F.min("doc").alias("earliest"), F.count(F.lit(1)).alias("n")).where(
-        "n > 1").drop("n")
-    partly = looked_up.join(earliest, ["anchor", "words"]).where("doc > earliest").groupBy(*path).agg(
-        F.collect_set("offset").alias("offsets"))
-    verdicts = distinct.join(partly, path, "left").where("n > 1 OR offsets IS NOT NULL").select(
-        *path, F.col("source.doc").alias("source"), "offsets")
-    whole = F.array(F.struct("first", "windows"))
-    parts = F.transform("offsets", lambda offset: F.struct((F.col("first") + offset).alias("first"),
-                                                           F.lit(1).alias("windows")))
-    return (every.join(verdicts, path).where("doc > source OR offsets IS NOT NULL")
-            .withColumn("spans", F.when(F.col("doc") > F.col("source"), whole).otherwise(parts))
-            .groupBy("doc", "check").agg(F.flatten(F.collect_list("spans")).alias("spans")))
+    distinct = checkpointed(every.groupBy(*piece).agg(
+        F.min(F.struct("doc", "check", "first", "windows")).alias("source"), F.max("doc").alias("last"),
+        F.count(F.lit(1)).alias("n"), F.min("before").alias("before"), F.max("before").alias("other_before"))
+        .join(branching, "anchor", "left").where("last > source.doc OR branches"))
+
+    starts = compacted(distinct.where("last > source.doc")).select(*piece, F.col("windows").alias("length"), F.lit(None).cast("long").alias("source"))
+    parting = distinct.where("branches").select(*piece, F.lit(None).cast("int").alias("length"), F.col("source.doc").alias("source"))
+    spots = every.join(starts.unionByName(parting), piece).where("length IS NOT NULL OR doc = source").groupBy("doc", "check").agg(
+        F.collect_set(F.struct("first", F.coalesce("length", "windows").alias("windows"), "anchor",
+                               F.col("length").isNotNull().alias("whole"))).alias("spots"))
+    _looked_up(plain.join(spots, ["doc", "check"]).select("doc", "check", "text", "spots"), window).write.parquet(f"{folder}/words")
+    words = spark.read.parquet(f"{folder}/words")
+    earliest = words.groupBy("anchor", "words").agg(F.min("doc").alias("earliest"), F.max("doc").alias("last")).where(
+        "last > earliest").drop("last")
+    return words.join(earliest, ["anchor", "words"]).where("doc > earliest").groupBy("doc", "check").agg(
+        F.collect_list(F.struct("first", "windows")).alias("spans"))
 
 
 def drop_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", window: int = WINDOW,

@@ -179,6 +179,31 @@ def test_repeated_spans(docs, texts, empty):
     assert repeated_spans.drop_repeats(empty).count() == 0
 
 
+def test_repeated_spans_in_tangled_texts(spark):
+    """Made-up texts of few words, where paths branch, loop and run into themselves."""
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices("abc", k=draw.randrange(60))) for _ in range(60)]
+    texts += ["a b " * 40, "a b " * 30, texts[3] + " x " + texts[3], texts[7]] + [" ".join(WORDS[n:n + 90]) for n in range(0, 300, 30)]
+    seen: set[tuple] = set()
+    expected = {}
+    for number, text in enumerate(texts):
+        words = text.split()
+        windows = [tuple(words[a:a + 9]) for a in range(len(words) - 8)]
+        gone = {at for a, window in enumerate(windows) if window in seen for at in range(a, a + 9)}
+        seen.update(windows)
+        expected[number] = " ".join(w for at, w in enumerate(words) if at not in gone)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["kept_text"] for r in repeated_spans.drop_repeats(rows, window=9, anchor=3).collect()} == expected
+
+
+def test_a_shared_passage_is_one_path(spark):
+    """Made-up pieces: 2 and 3 follow 1 in both documents, 4 also occurs elsewhere."""
+    rows = [(piece, (1, 0, 10 * piece, 10), n, before, before) for piece, n, before in ((1, 2, 0), (2, 2, 1), (3, 2, 2), (4, 3, 3))]
+    repeated = spark.createDataFrame([(7, *row) for row in rows], "anchor long, content long, source struct<doc: long, check: int, "
+                                     "first: int, windows: int>, n long, before long, other_before long")
+    assert sorted(tuple(r) for r in repeated_spans.compacted(repeated).collect()) == [(7, 1, 30), (7, 4, 10)]
+
+
 def test_shards_are_even_though_a_text_holds_a_third(spark, docs, empty):
     rows = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "same text").otherwise(
         F.concat(F.lit("text "), F.col("id") % 100003)).alias("text"))
