@@ -61,9 +61,7 @@ def public_person_release(persons: DataFrame, output_path: str, k: int = 10) ->
     return persons.sparkSession.read.parquet(output_path)
 
 
-# Quotes inside values are doubled, so backslashes stay as they are; values may hold line breaks. Null is
-# written as nothing and an empty text as two quotes, which the reader tells apart only by a stand-in.
-_EMPTY = "\ue000"
+# Quotes inside values are doubled, so backslashes stay as they are; values may hold line breaks.
 _PACKAGE_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _PACKAGE_KEYS = ("PACKAGE_CNTY_ID", "TABLE_NAME")
 
@@ -102,10 +100,9 @@ def packaged_rows(tables: CrashTables, folder: str, table: str) -> DataFrame:
     """All packages' rows of a table, with its own column types and ``PACKAGE_CNTY_ID``."""
     schema = tables.raw(table).schema
     text = ", ".join(f"`{field.name}` string" for field in schema)
-    rows = tables.spark.read.options(**_PACKAGE_CSV, multiLine=True, emptyValue=_EMPTY, basePath=folder).schema(
+    rows = tables.spark.read.options(**_PACKAGE_CSV, multiLine=True, emptyValue=sinks.EMPTY_TEXT, basePath=folder).schema(
         f"{text}, {_PACKAGE_KEYS[0]} int, {_PACKAGE_KEYS[1]} string").csv(f"{folder}/{_PACKAGE_KEYS[0]}=*/{_PACKAGE_KEYS[1]}={table}")
-    exact = {field.name: F.when(F.col(field.name) == _EMPTY, "").otherwise(F.col(field.name)) for field in schema}
-    return rows.select(*[exact[field.name].cast(field.dataType).alias(field.name) for field in schema], _PACKAGE_KEYS[0])
+    return sinks.with_empty_texts(rows).select(*[F.col(field.name).cast(field.dataType) for field in schema], _PACKAGE_KEYS[0])
 
 
 def county_package_export(tables: CrashTables, output_dir: str) -> DataFrame:

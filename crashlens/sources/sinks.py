@@ -12,6 +12,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,6 +32,8 @@ def run_folder(spark: SparkSession, job: str) -> str:
 # Values are written and read exactly: Spark's CSV writer trims surrounding spaces unless
 # told not to, which would change codes such as "Positive " or " 75012".
 _EXACT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Spark's CSV reader takes a quoted empty field for null unless it is given a stand-in.
+EMPTY_TEXT = "\ue000"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -45,10 +48,15 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a headered CSV result back; every column is text unless ``schema`` is given."""
-    reader = spark.read.option("header", True).options(**_EXACT)
+    reader = spark.read.option("header", True).options(**_EXACT, emptyValue=EMPTY_TEXT)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    return with_empty_texts(reader.csv(path))
+
+
+def with_empty_texts(rows: DataFrame) -> DataFrame:
+    """``rows`` with empty texts in place of their stand-in."""
+    return rows.replace(EMPTY_TEXT, "")
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

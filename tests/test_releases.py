@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from crashlens import queries
 from crashlens.plans import releases
 from crashlens.plans.profiles import person_master
+from crashlens.sources import sinks
 from crashlens.sources.tables import TABLE_NAMES, CrashTables, dedup
 
 
@@ -22,6 +23,12 @@ def test_packages_read_back_as_they_were(spark, data_dir, scratch):
         assert rows.exceptAll(given).count() == 0 and given.exceptAll(rows).count() == 0, name
 
 
+def test_csv_results_tell_null_from_empty_text(spark, scratch):
+    given = [(1, None, "x"), (2, "", " y "), (3, "NULL", "")]
+    sinks.write_csv(spark.createDataFrame(given, "n int, a string, b string"), f"{scratch}/out")
+    assert sorted(tuple(r) for r in sinks.read_csv(spark, f"{scratch}/out", "n int, a string, b string").collect()) == given
+
+
 def test_a_new_export_replaces_the_old_one(spark, data_dir, scratch):
     t = CrashTables(spark, f"{data_dir}/sf0.001")
     first = releases.county_package_export(t, scratch)
