@@ -36,6 +36,16 @@ def join_small(large: DataFrame, small: DataFrame, on: Sequence[str], how: str =
     return large.join(renamed, cond, how).drop(*[f"_k_{c}" for c in on])
 
 
+def growing(side: DataFrame) -> DataFrame:
+    """``side`` of a join, marked to be shuffled however small it looks.
+
+    Spark judges a scan by its compressed file size and broadcasts what seems below 10 MB. Key
+    columns of well compressed extracts can then be many millions of rows, which all pass
+    through the driver. Use it for every side whose rows grow with the data.
+    """
+    return side.hint("merge")
+
+
 # A key needs at least this many rows to count as heavy: below it, one task handles the
 # key's rows easily and a plain shuffle join is cheaper than splitting the join.
 MIN_HEAVY_ROWS = 100_000

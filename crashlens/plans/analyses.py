@@ -13,7 +13,7 @@ Plan choices that matter at scale:
 * Filters sit directly on the tables so Catalyst pushes them below the de-duplication
   and into the scan.
 * Top-k lists that feed joins are at most k rows and are broadcast; nothing that grows
-  with the data is broadcast.
+  with the data is broadcast, however small its files are.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from crashlens import vocab
 from crashlens.functions import predicates as P
 from crashlens.operators import ranking
+from crashlens.operators.joins import growing
 
 UNIT_KEY = ["CRASH_ID", "UNIT_NBR"]
 
@@ -83,7 +84,7 @@ def fatal_no_airbag_makes(persons: DataFrame, units: DataFrame, k: int = 5) -> D
     drivers = persons.where(P.is_driver() & (F.col("PRSN_AIRBAG_ID") == "NOT DEPLOYED") & P.is_killed())
     cars = _unit_cols(units.where(P.is_car_text()), "VEH_MAKE_ID", "VIN")
     # Existence of a qualifying driver is all that matters for a distinct count.
-    fatal_cars = cars.join(drivers.select(*UNIT_KEY), UNIT_KEY, "left_semi")
+    fatal_cars = cars.join(growing(drivers.select(*UNIT_KEY)), UNIT_KEY, "left_semi")
     counts = fatal_cars.groupBy("VEH_MAKE_ID").agg(F.count_distinct("VIN").alias("COUNT_VEHICLES"))
     return ranking.top_k(counts, "COUNT_VEHICLES", "VEH_MAKE_ID", k)
 
@@ -96,7 +97,7 @@ def licensed_hit_and_run(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Distinct VINs of hit-and-run units whose driver holds a valid licence class."""
     drivers = persons.where(P.is_driver() & P.has_valid_licence_class()).select(*UNIT_KEY)
     hnr = _unit_cols(units.where(F.col("VEH_HNR_FL") == "Y"), "VIN")
-    return hnr.join(drivers, UNIT_KEY, "left_semi").agg(F.count_distinct("VIN").alias("NO_OF_VEHICLES"))
+    return hnr.join(growing(drivers), UNIT_KEY, "left_semi").agg(F.count_distinct("VIN").alias("NO_OF_VEHICLES"))
 
 
 # ---------------------------------------------------------------------------------------
@@ -106,7 +107,7 @@ def licensed_hit_and_run(persons: DataFrame, units: DataFrame) -> DataFrame:
 def state_male_crash_counts(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Per vehicle licence state, the crashes that involve at least one male person."""
     male_crashes = persons.where(F.col("PRSN_GNDR_ID") == "MALE").select("CRASH_ID")
-    states = units.select("CRASH_ID", "VEH_LIC_STATE_ID").join(male_crashes, "CRASH_ID", "left_semi")
+    states = units.select("CRASH_ID", "VEH_LIC_STATE_ID").join(growing(male_crashes), "CRASH_ID", "left_semi")
     return states.groupBy("VEH_LIC_STATE_ID").agg(F.count_distinct("CRASH_ID").alias("crash_count"))
 
 
@@ -118,7 +119,7 @@ def top_state_male_crashes(persons: DataFrame, units: DataFrame) -> DataFrame:
 def female_free_state_crashes(persons: DataFrame, units: DataFrame) -> DataFrame:
     """The licence state with the most crashes in which no female person was involved."""
     female_crashes = persons.where(F.col("PRSN_GNDR_ID") == "FEMALE").select("CRASH_ID")
-    states = units.select("CRASH_ID", "VEH_LIC_STATE_ID").join(female_crashes, "CRASH_ID", "left_anti")
+    states = units.select("CRASH_ID", "VEH_LIC_STATE_ID").join(growing(female_crashes), "CRASH_ID", "left_anti")
     counts = states.groupBy("VEH_LIC_STATE_ID").agg(F.count_distinct("CRASH_ID").alias("crash_count"))
     return ranking.top_k(counts, "crash_count", "VEH_LIC_STATE_ID", 1)
 
@@ -136,7 +137,7 @@ def casualty_counts_by_make(persons: DataFrame, units: DataFrame) -> DataFrame:
     per_unit = (persons.where(P.is_casualty()).groupBy(*UNIT_KEY)
                 .agg(F.count(F.lit(1)).alias("_n")))
     makes = _unit_cols(units.where(F.col("VEH_MAKE_ID") != vocab.NOT_APPLICABLE), "VEH_MAKE_ID")
-    counts = (makes.join(per_unit, UNIT_KEY, "inner").groupBy("VEH_MAKE_ID")
+    counts = (makes.join(growing(per_unit), UNIT_KEY, "inner").groupBy("VEH_MAKE_ID")
               .agg(F.sum("_n").cast("long").alias("CASUALTIES")))
     return ranking.dense_rank_desc(counts, "CASUALTIES", "MAKE_RANK").select(
         "VEH_MAKE_ID", "CASUALTIES", "MAKE_RANK")
@@ -147,7 +148,7 @@ def casualty_makes_rank_band(persons: DataFrame, units: DataFrame, lo: int = 3,
     per_unit = (persons.where(P.is_casualty()).groupBy(*UNIT_KEY)
                 .agg(F.count(F.lit(1)).alias("_n")))
     makes = _unit_cols(units.where(F.col("VEH_MAKE_ID") != vocab.NOT_APPLICABLE), "VEH_MAKE_ID")
-    counts = (makes.join(per_unit, UNIT_KEY, "inner").groupBy("VEH_MAKE_ID")
+    counts = (makes.join(growing(per_unit), UNIT_KEY, "inner").groupBy("VEH_MAKE_ID")
               .agg(F.sum("_n").alias("CASUALTIES")))
     return ranking.top_dense_band(counts, "CASUALTIES", lo, hi).select("VEH_MAKE_ID")
 
@@ -167,7 +168,7 @@ def _style_ethnicity_pairs(persons: DataFrame, units: DataFrame) -> DataFrame:
         units.where(~P.one_of("VEH_BODY_STYL_ID", (vocab.NOT_APPLICABLE, vocab.UNKNOWN))),
         "VEH_BODY_STYL_ID")
     per_unit = persons.groupBy(*UNIT_KEY, "PRSN_ETHNICITY_ID").agg(F.count(F.lit(1)).alias("_n"))
-    joined = styles.join(per_unit, UNIT_KEY, "left")
+    joined = styles.join(growing(per_unit), UNIT_KEY, "left")
     return (joined.groupBy("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID")
             .agg(F.sum(F.coalesce(F.col("_n"), F.lit(1))).cast("long").alias("PAIRS")))
 
@@ -194,7 +195,7 @@ def alcohol_crash_counts_by_zip(persons: DataFrame, units: DataFrame) -> DataFra
     """Per driver ZIP, distinct car crashes with a person whose alcohol test was positive."""
     positive = persons.where((F.col("PRSN_ALC_RSLT_ID") == "Positive") & F.col("DRVR_ZIP").isNotNull())
     cars = units.where(P.is_car()).select(*UNIT_KEY)
-    kept = positive.select(*UNIT_KEY, "DRVR_ZIP").join(cars, UNIT_KEY, "left_semi")
+    kept = positive.select(*UNIT_KEY, "DRVR_ZIP").join(growing(cars), UNIT_KEY, "left_semi")
     return kept.groupBy("DRVR_ZIP").agg(F.count_distinct("CRASH_ID").alias("crash_count"))
 
 
@@ -207,7 +208,7 @@ def alcohol_factor_zips(persons: DataFrame, units: DataFrame, k: int = 5) -> Dat
     """Top ``k`` driver ZIPs by car crashes where alcohol contributed, per the unit's factors."""
     drivers = persons.where(P.is_driver() & F.col("DRVR_ZIP").isNotNull()).select(*UNIT_KEY, "DRVR_ZIP")
     cars = units.where(P.is_car() & P.is_alcohol_factor()).select(*UNIT_KEY)
-    kept = drivers.join(cars, UNIT_KEY, "left_semi")
+    kept = drivers.join(growing(cars), UNIT_KEY, "left_semi")
     counts = kept.groupBy("DRVR_ZIP").agg(F.count_distinct("CRASH_ID").alias("crash_count"))
     return ranking.top_k(counts, "crash_count", "DRVR_ZIP", k)
 
@@ -223,7 +224,7 @@ def _heavy_insured_crashes(units: DataFrame) -> DataFrame:
 def insured_heavy_damage_crashes(units: DataFrame, damages: DataFrame) -> DataFrame:
     """Distinct crashes with a heavily damaged insured car and a note containing ``NO DAMAGE``."""
     notes = damages.where(F.col("DAMAGED_PROPERTY").contains("NO DAMAGE")).select("CRASH_ID")
-    return _heavy_insured_crashes(units).join(notes, "CRASH_ID", "left_semi").distinct()
+    return _heavy_insured_crashes(units).join(growing(notes), "CRASH_ID", "left_semi").distinct()
 
 
 def insured_heavy_damage_crash_count(units: DataFrame, damages: DataFrame) -> DataFrame:
@@ -240,7 +241,7 @@ def no_property_damage_heavy_crashes(units: DataFrame, damages: DataFrame) -> Da
     text = F.col("DAMAGED_PROPERTY")
     damage_notes = damages.where(
         text.isNotNull() & (F.trim(text) != "") & ~text.contains("NO DAMAGE")).select("CRASH_ID")
-    return _heavy_insured_crashes(units).join(damage_notes, "CRASH_ID", "left_anti").distinct()
+    return _heavy_insured_crashes(units).join(growing(damage_notes), "CRASH_ID", "left_anti").distinct()
 
 
 # ---------------------------------------------------------------------------------------
@@ -266,7 +267,7 @@ def speeding_makes(units: DataFrame, charges: DataFrame, persons: DataFrame, k:
     eligible = (_unit_cols(units, "VEH_MAKE_ID", "VEH_LIC_STATE_ID", "VEH_COLOR_ID")
                 .join(F.broadcast(top_states), "VEH_LIC_STATE_ID", "left_semi")
                 .join(F.broadcast(top_colours), "VEH_COLOR_ID", "left_semi"))
-    counts = (eligible.join(speeding, UNIT_KEY).join(licensed, UNIT_KEY)
+    counts = (eligible.join(growing(speeding), UNIT_KEY).join(growing(licensed), UNIT_KEY)
               .groupBy("VEH_MAKE_ID")
               .agg(F.sum(F.col("_charges") * F.col("_persons")).cast("long").alias("total_offenses")))
     return ranking.top_k(counts, "total_offenses", "VEH_MAKE_ID", k)

@@ -16,6 +16,7 @@ from crashlens.functions import calendar as C
 from crashlens.functions import predicates as P
 from crashlens.functions import text as X
 from crashlens.operators import reports
+from crashlens.operators.joins import growing
 from crashlens.sources.tables import CrashTables, dedup
 
 UNIT_KEY = ["CRASH_ID", "UNIT_NBR"]
@@ -35,7 +36,7 @@ def _share(df: DataFrame, part: str, whole_group: list[str], name: str) -> DataF
 def injury_severity_by_body_style(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Person-unit pairs per (body style, injury severity) and their share of the style."""
     per_unit = _per_unit(persons, "PRSN_INJRY_SEV_ID")
-    pairs = (units.select(*UNIT_KEY, "VEH_BODY_STYL_ID").join(per_unit, UNIT_KEY)
+    pairs = (units.select(*UNIT_KEY, "VEH_BODY_STYL_ID").join(growing(per_unit), UNIT_KEY)
              .groupBy("VEH_BODY_STYL_ID", "PRSN_INJRY_SEV_ID")
              .agg(F.sum("_n").cast("long").alias("PERSONS")))
     return _share(pairs, "PERSONS", ["VEH_BODY_STYL_ID"], "SHARE")
@@ -44,7 +45,7 @@ def injury_severity_by_body_style(persons: DataFrame, units: DataFrame) -> DataF
 def fatality_rate_by_make(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Persons, persons killed and the kill rate per vehicle make (pairs of person and unit)."""
     per_unit = _per_unit(persons, _killed=P.is_killed())
-    out = (units.select(*UNIT_KEY, "VEH_MAKE_ID").join(per_unit, UNIT_KEY)
+    out = (units.select(*UNIT_KEY, "VEH_MAKE_ID").join(growing(per_unit), UNIT_KEY)
            .groupBy("VEH_MAKE_ID")
            .agg(F.sum("_n").cast("long").alias("PERSONS"), F.sum("_killed").cast("long").alias("KILLED")))
     return out.withColumn("KILL_RATE", F.col("KILLED") / F.col("PERSONS"))
@@ -60,7 +61,7 @@ def speeding_charges_by_state(charges: DataFrame, units: DataFrame) -> DataFrame
     """Speeding charges (any letter case) per vehicle licence state, and units charged."""
     per_unit = (charges.where(P.is_speeding_charge_any_case()).groupBy(*UNIT_KEY)
                 .agg(F.count(F.lit(1)).alias("_n")))
-    return (units.select(*UNIT_KEY, "VEH_LIC_STATE_ID").join(per_unit, UNIT_KEY)
+    return (units.select(*UNIT_KEY, "VEH_LIC_STATE_ID").join(growing(per_unit), UNIT_KEY)
             .groupBy("VEH_LIC_STATE_ID")
             .agg(F.sum("_n").cast("long").alias("SPEEDING_CHARGES"),
                  F.count_distinct("CRASH_ID", "UNIT_NBR").alias("UNITS_CHARGED")))
@@ -87,7 +88,7 @@ def motorcycle_helmet_outcomes(persons: DataFrame) -> DataFrame:
 def airbag_outcome_by_body_style(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Driver-unit pairs per (body style, airbag outcome), drivers killed and kill rate."""
     per_unit = _per_unit(persons.where(P.is_driver()), "PRSN_AIRBAG_ID", _killed=P.is_killed())
-    out = (units.select(*UNIT_KEY, "VEH_BODY_STYL_ID").join(per_unit, UNIT_KEY)
+    out = (units.select(*UNIT_KEY, "VEH_BODY_STYL_ID").join(growing(per_unit), UNIT_KEY)
            .groupBy("VEH_BODY_STYL_ID", "PRSN_AIRBAG_ID")
            .agg(F.sum("_n").cast("long").alias("DRIVERS"), F.sum("_killed").cast("long").alias("KILLED")))
     return out.withColumn("KILL_RATE", F.col("KILLED") / F.col("DRIVERS"))
@@ -132,7 +133,7 @@ def _fatal_units(persons: DataFrame) -> DataFrame:
 def endorsement_severity(endorsements: DataFrame, persons: DataFrame) -> DataFrame:
     """Per licence endorsement: units, crashes and units with a death."""
     e = endorsements.select("DRVR_LIC_ENDORS_ID", *UNIT_KEY).distinct()
-    return (e.join(_fatal_units(persons), UNIT_KEY, "left")
+    return (e.join(growing(_fatal_units(persons)), UNIT_KEY, "left")
             .groupBy("DRVR_LIC_ENDORS_ID")
             .agg(F.count(F.lit(1)).alias("UNITS"), F.count_distinct("CRASH_ID").alias("CRASHES"),
                  F.count("_fatal").alias("FATAL_UNITS")))
@@ -142,7 +143,7 @@ def restriction_hit_and_run(restrictions: DataFrame, units: DataFrame) -> DataFr
     """Per licence restriction: units, hit-and-run units and their share."""
     r = restrictions.select("DRVR_LIC_RESTRIC_ID", *UNIT_KEY).distinct()
     hnr = units.where(F.col("VEH_HNR_FL") == "Y").select(*UNIT_KEY).distinct().withColumn("_hnr", F.lit(1))
-    out = (r.join(hnr, UNIT_KEY, "left").groupBy("DRVR_LIC_RESTRIC_ID")
+    out = (r.join(growing(hnr), UNIT_KEY, "left").groupBy("DRVR_LIC_RESTRIC_ID")
            .agg(F.count(F.lit(1)).alias("UNITS"), F.count("_hnr").alias("HIT_AND_RUN_UNITS")))
     return out.withColumn("SHARE", F.col("HIT_AND_RUN_UNITS") / F.col("UNITS"))
 
@@ -158,7 +159,7 @@ def unlicensed_driver_share_by_state(persons: DataFrame, units: DataFrame) -> Da
     """Driver-unit pairs per plate state and the share of unlicensed drivers."""
     unlicensed = (F.col("DRVR_LIC_TYPE_ID") == vocab.UNLICENSED) | (F.col("DRVR_LIC_CLS_ID") == vocab.UNLICENSED)
     per_unit = _per_unit(persons.where(P.is_driver()), _unl=unlicensed)
-    out = (units.select(*UNIT_KEY, "VEH_LIC_STATE_ID").join(per_unit, UNIT_KEY)
+    out = (units.select(*UNIT_KEY, "VEH_LIC_STATE_ID").join(growing(per_unit), UNIT_KEY)
            .groupBy("VEH_LIC_STATE_ID")
            .agg(F.sum("_n").cast("long").alias("DRIVERS"), F.sum("_unl").cast("long").alias("UNLICENSED")))
     return out.withColumn("SHARE", F.col("UNLICENSED") / F.col("DRIVERS"))
@@ -173,7 +174,7 @@ def vehicle_age_fatality(crashes: DataFrame, units: DataFrame, persons: DataFram
             .join(years, "CRASH_ID")
             .withColumn("VEH_AGE", (F.col("_year") - F.col("VEH_MOD_YEAR")).cast("int"))
             .where(F.col("VEH_AGE").between(0, max_age)))
-    out = (aged.join(_fatal_units(persons), UNIT_KEY, "left").groupBy("VEH_AGE")
+    out = (aged.join(growing(_fatal_units(persons)), UNIT_KEY, "left").groupBy("VEH_AGE")
            .agg(F.count(F.lit(1)).alias("UNITS"), F.count("_fatal").alias("FATAL_UNITS")))
     return out.withColumn("SHARE", F.col("FATAL_UNITS") / F.col("UNITS"))
 
@@ -268,7 +269,7 @@ def contributing_factor_fatality(units: DataFrame, persons: DataFrame) -> DataFr
     factors = units.select(*UNIT_KEY, F.explode(F.array(
         X.normalise_text("CONTRIB_FACTR_1_ID"), X.normalise_text("CONTRIB_FACTR_2_ID"))).alias("FACTOR"))
     cited = factors.where(F.col("FACTOR").isNotNull() & (F.col("FACTOR") != "")).distinct()
-    out = (cited.join(_fatal_units(persons), UNIT_KEY, "left").groupBy("FACTOR")
+    out = (cited.join(growing(_fatal_units(persons)), UNIT_KEY, "left").groupBy("FACTOR")
            .agg(F.count(F.lit(1)).alias("UNITS"), F.count("_fatal").alias("FATAL_UNITS")))
     return out.withColumn("FATAL_SHARE", F.col("FATAL_UNITS") / F.col("UNITS"))
 
@@ -334,7 +335,7 @@ def ejection_outcomes_by_body_style(persons: DataFrame, units: DataFrame) -> Dat
     """
     incapacitated = F.col("PRSN_INJRY_SEV_ID") == "INCAPACITATING INJURY"
     per_unit = _per_unit(persons, "PRSN_EJCT_ID", _killed=P.is_killed(), _incap=incapacitated)
-    out = (units.select(*UNIT_KEY, "VEH_BODY_STYL_ID").join(per_unit, UNIT_KEY)
+    out = (units.select(*UNIT_KEY, "VEH_BODY_STYL_ID").join(growing(per_unit), UNIT_KEY)
            .groupBy("VEH_BODY_STYL_ID", "PRSN_EJCT_ID")
            .agg(F.sum("_n").cast("long").alias("PERSONS"), F.sum("_killed").cast("long").alias("KILLED"),
                 F.sum("_incap").cast("long").alias("INCAPACITATED")))

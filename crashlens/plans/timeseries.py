@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from crashlens.functions import calendar as C
 from crashlens.functions import predicates as P
 from crashlens.operators import reports
+from crashlens.operators.joins import growing
 from crashlens.operators.order_stats import exact_median
 from crashlens.operators.proximity import followers
 
@@ -29,7 +30,7 @@ def killed_per_crash(persons: DataFrame) -> DataFrame:
 
 def _with_deaths(current: DataFrame, persons: DataFrame) -> DataFrame:
     killed = killed_per_crash(persons)
-    return (current.join(killed, "CRASH_ID", "left")
+    return (current.join(growing(killed), "CRASH_ID", "left")
             .withColumn("KILLED", F.coalesce(F.col("KILLED"), F.lit(0)).cast("long")))
 
 
@@ -50,7 +51,7 @@ def crashes_by_county_month(crashes: DataFrame, persons: DataFrame) -> DataFrame
 def hit_and_run_by_county_month(crashes: DataFrame, units: DataFrame) -> DataFrame:
     """Monthly share of crashes per county with a hit-and-run unit."""
     hnr = units.where(F.col("VEH_HNR_FL") == "Y").select("CRASH_ID").distinct().withColumn("_hnr", F.lit(1))
-    df = _dated(crashes).join(hnr, "CRASH_ID", "left")
+    df = _dated(crashes).join(growing(hnr), "CRASH_ID", "left")
     out = (df.groupBy("CNTY_ID", C.year().alias("CRASH_YEAR"), C.month().alias("CRASH_MONTH"))
            .agg(F.count(F.lit(1)).alias("CRASHES"), F.count("_hnr").alias("HNR_CRASHES")))
     return out.withColumn("HNR_SHARE", F.col("HNR_CRASHES") / F.col("CRASHES"))

@@ -69,3 +69,23 @@ def test_repartitioned_input_changes_no_answer(spark, data_dir):
     for plan in ("speeding_makes", "casualty_makes_rank_band", "top_ethnicity_per_body_style"):
         a, b = PLANS[plan](tables), PLANS[plan](shuffled)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.fixture()
+def small_tables(spark):
+    """(persons, units, charges) of a few rows, which Spark would broadcast by their size."""
+    ids = spark.range(9).selectExpr("id AS CRASH_ID", "1 AS UNIT_NBR", "cast(id AS string) AS text")
+    return (ids.selectExpr("CRASH_ID", "UNIT_NBR", "concat('DRIVER', text) AS PRSN_TYPE_ID", "'CLASS C' AS DRVR_LIC_CLS_ID",
+                           "'DRIVER LICENSE' AS DRVR_LIC_TYPE_ID"),
+            ids.selectExpr("CRASH_ID", "UNIT_NBR", "'Y' AS VEH_HNR_FL", "text AS VIN", "text AS VEH_MAKE_ID",
+                           "'TX' AS VEH_LIC_STATE_ID", "'RED' AS VEH_COLOR_ID"),
+            ids.selectExpr("CRASH_ID", "UNIT_NBR", "concat('SPEEDING', text) AS CHARGE"))
+
+
+CRASH_KEY_BROADCAST = "HashedRelationBroadcastMode(List(input[0, bigint"
+
+
+def test_drivers_are_never_broadcast(small_tables):
+    persons, units, _ = small_tables
+    result = A.licensed_hit_and_run(persons, units)
+    assert CRASH_KEY_BROADCAST not in _plan_text(result) and result.first()[0] == 9
