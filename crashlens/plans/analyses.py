@@ -283,7 +283,7 @@ def speeding_makes_by_offence_states(units: DataFrame, charges: DataFrame, perso
     """
     speeding = (charges.where(P.is_speeding_charge()).groupBy(*UNIT_KEY)
                 .agg(F.count(F.lit(1)).alias("_charges")))
-    unit_charges = _unit_cols(units, "VEH_MAKE_ID", "VEH_LIC_STATE_ID", "VEH_COLOR_ID").join(speeding, UNIT_KEY)
+    unit_charges = _unit_cols(units, "VEH_MAKE_ID", "VEH_LIC_STATE_ID", "VEH_COLOR_ID").join(growing(speeding), UNIT_KEY)
     state_counts = (unit_charges.where(F.col("VEH_LIC_STATE_ID").isNotNull())
                     .groupBy("VEH_LIC_STATE_ID").agg(F.sum("_charges").alias("_n")))
     top_states = ranking.top_k(state_counts, "_n", "VEH_LIC_STATE_ID", n_states).select("VEH_LIC_STATE_ID")
@@ -294,7 +294,7 @@ def speeding_makes_by_offence_states(units: DataFrame, charges: DataFrame, perso
     counts = (unit_charges
               .join(F.broadcast(top_states), "VEH_LIC_STATE_ID", "left_semi")
               .join(F.broadcast(top_colours), "VEH_COLOR_ID", "left_semi")
-              .join(licensed, UNIT_KEY, "left_semi")
+              .join(growing(licensed), UNIT_KEY, "left_semi")
               .groupBy("VEH_MAKE_ID").agg(F.sum("_charges").cast("long").alias("total_offenses")))
     return ranking.top_k(counts, "total_offenses", "VEH_MAKE_ID", k)
 

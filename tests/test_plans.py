@@ -89,3 +89,9 @@ def test_drivers_are_never_broadcast(small_tables):
     persons, units, _ = small_tables
     result = A.licensed_hit_and_run(persons, units)
     assert CRASH_KEY_BROADCAST not in _plan_text(result) and result.first()[0] == 9
+
+
+def test_speeding_units_are_never_broadcast(small_tables):
+    persons, units, charges = small_tables
+    result = A.speeding_makes_by_offence_states(units, charges, persons)
+    assert CRASH_KEY_BROADCAST not in _plan_text(result) and result.count() == 5
