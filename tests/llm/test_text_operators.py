@@ -150,11 +150,12 @@ def test_short_sentences_that_begin_alike_stay(spark):
 
 
 def test_ordinary_sentences_may_recur_in_a_larger_corpus(spark):
-    """Made-up documents: a polite sentence in 10 of 2,000, a footer in 20."""
-    rows = [(n, f"{prose(n, 20)}\n" + ("Thank you so much for your help." if n < 10 else "Read more on the next page." if n < 30 else "The end")
+    """Made-up documents: a polite sentence in 9 of 2,000 may, one in 10 is dropped as in a small table, like a footer in 20."""
+    rows = [(n, f"{prose(n, 20)}\n" + ("Thank you so much for your help." if n < 10 else "Read more on the next page." if n < 30
+                                       else "We wish you a pleasant stay with us." if n < 39 else "The end")
              + f"\n{prose(n + 5000, 9)}") for n in range(2000)]
-    got = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 30").collect()
-    assert len(got) == 30 and all(r["n_dropped"] == (r["doc_id"] >= 10) for r in got)
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 39").collect()
+    assert len(got) == 39 and all(r["n_dropped"] == (r["doc_id"] < 30) for r in got)
 
 
 def test_many_dropped_lines_take_time_in_proportion(spark):
