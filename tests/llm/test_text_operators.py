@@ -158,6 +158,15 @@ def test_ordinary_sentences_may_recur_in_a_larger_corpus(spark):
     assert len(got) == 39 and all(r["n_dropped"] == (r["doc_id"] < 30) for r in got)
 
 
+def test_other_documents_do_not_change_what_recurs(spark):
+    """Made-up pages with a common ending, alone and beside 1,500 others."""
+    pages = [(n, f"{prose(n, 20)}\nRead more on the next page.") for n in range(10)]
+    others = [(n, prose(n, 20)) for n in range(10, 1510)]
+    for rows in (pages, pages + others):
+        got = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 10").collect()
+        assert sorted(r["text"] for r in got) == sorted(prose(n, 20) for n in range(10))
+
+
 def test_many_dropped_lines_take_time_in_proportion(spark):
     """Made-up pages that share 12,000 lines: looking each line up among all others would take minutes."""
     menu = "\n".join(f"{a} {b}" for a, b in itertools.islice(itertools.product(WORDS, WORDS), 12_000))
