@@ -8,10 +8,11 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crashlens.operators.joins import growing
 from crashlens.operators.reports import current_reports
 from crashlens.plans.profiles import person_master
 from crashlens.sources import sinks
-from crashlens.sources.tables import TABLE_NAMES, CrashTables
+from crashlens.sources.tables import TABLE_NAMES, CrashTables, dedup_by_crash
 
 DESCRIPTION = ("DRVR_ZIP", "PRSN_AGE", "PRSN_GNDR_ID", "PRSN_ETHNICITY_ID")
 
@@ -75,18 +76,21 @@ def export_county_packages(tables: CrashTables, output_dir: str) -> str:
     ``<output_dir>/exports`` names it, once all packages are written. So it replaces the one before
     as a whole, a failed export changes nothing, and whoever still reads the old one can finish.
 
-    Rows are dealt by county into files of even size, however large a county is.
+    Rows are dealt by county into files of even size, however large a county is. Files are
+    compressed with gzip, which Spark and common tools read as they are.
     """
     now = dt.datetime.now(dt.timezone.utc)
     name = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     folder = f"{output_dir}/{name}"
     counties = current_reports(tables.raw("crashes"), ["CNTY_ID"]).select("CRASH_ID", F.col("CNTY_ID").alias(_PACKAGE_KEYS[0]))
     for table in TABLE_NAMES:
-        rows = tables.clean(table)
+        # One shuffle by crash serves both the de-duplication and the join.
+        rows = dedup_by_crash(tables.raw(table))
+        packed = rows.join(growing(counties), "CRASH_ID", "left").hint("rebalance", _PACKAGE_KEYS[0])
         # As text, times keep their microseconds.
-        as_text = [F.col(c) if c == "CRASH_ID" else F.col(c).cast("string").alias(c) for c in rows.columns]
-        packed = rows.select(*as_text).join(counties, "CRASH_ID", "left").withColumn(_PACKAGE_KEYS[1], F.lit(table))
-        packed.hint("rebalance", _PACKAGE_KEYS[0]).write.partitionBy(*_PACKAGE_KEYS).options(**_PACKAGE_CSV).mode("append").csv(folder)
+        as_text = [F.col(c).cast("string").alias(c) for c in rows.columns]
+        packed.select(*as_text, _PACKAGE_KEYS[0], F.lit(table).alias(_PACKAGE_KEYS[1])).write.partitionBy(*_PACKAGE_KEYS).options(
+            **_PACKAGE_CSV, compression="gzip").mode("append").csv(folder)
     tables.spark.createDataFrame([(name,)], "export string").write.mode("append").parquet(f"{output_dir}/exports")
     return folder
 

@@ -76,3 +76,10 @@ def test_alcohol_estimates_without_tests(spark, data_dir):
     untested = t.raw("primary_person").withColumn("PRSN_ALC_RSLT_ID", F.lit("NA"))
     found = queries.M.alcohol_involvement_estimate(untested, t.raw("units"), t.raw("crashes"), t.raw("charges"))
     assert found.count() > 0 and found.where("TESTED OR P_ALCOHOL != 0.5").count() == 0
+
+
+def test_package_files_are_compressed(spark, data_dir, scratch):
+    t = CrashTables(spark, f"{data_dir}/sf0.001")
+    folder = releases.export_county_packages(t, scratch)
+    files = releases.packaged_rows(t, folder, "charges").inputFiles()
+    assert files and all(name.endswith(".csv.gz") for name in files)
