@@ -1,7 +1,8 @@
 """Connected components of crashes linked by shared values (such as a VIN).
 
 Crashes and the values linking them form a bipartite graph held as a table of distinct
-(value, crash) pairs. Labels start as each crash's own id and repeatedly take the
+(value, crash) pairs. Values found in one crash link nothing and are left out; the others are
+named by their smallest crash, so that rounds handle ids only. Labels start as each crash's own id and repeatedly take the
 minimum over the crash's values (each value first takes the minimum over its crashes),
 with pointer jumping (a crash adopts its label's label) so long chains collapse in few
 rounds. Each round is two grouped minimums and a few joins; no crash pairs are ever
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.operators.joins import MIN_HEAVY_ROWS, heavy_keys, skew_aware_join
+from crashlens.operators.joins import MIN_HEAVY_ROWS, growing, heavy_keys, skew_aware_join
 
 MAX_ROUNDS = 64
 
@@ -39,7 +40,11 @@ def linked_components(pairs: DataFrame, node: str = "CRASH_ID", value: str = "VA
     labels stayed the same; that sum and the labels now shared by many nodes come from
     one aggregate per round. Labels still changing after ``max_rounds`` raise an error.
     """
-    edges = _materialise(pairs.select(F.col(value).alias("_v"), F.col(node).alias("_n")).distinct())
+    given = _materialise(pairs.select(F.col(value).alias("_v"), F.col(node).alias("_n")).distinct())
+    # Values with the same smallest node are connected through it, so they may share its name.
+    shared = given.groupBy("_v").agg(F.min("_n").alias("_first"), F.max("_n").alias("_last")).where("_first < _last")
+    linked = skew_aware_join(given, growing(shared), "_v", heavy=heavy_keys(given, "_v", heavy_fraction, min_heavy_rows))
+    edges = _materialise(linked.select(F.col("_first").alias("_v"), "_n").distinct())
     hot_values = heavy_keys(edges, "_v", heavy_fraction, min_heavy_rows)
     labels = _materialise(edges.select("_n").distinct().withColumn("_l", F.col("_n")))
     hot_threshold = max(min_heavy_rows, heavy_fraction * labels.count())
@@ -64,7 +69,8 @@ def linked_components(pairs: DataFrame, node: str = "CRASH_ID", value: str = "VA
         previous = total
     else:
         raise RuntimeError(f"components still changed after {max_rounds} rounds")
-    return labels.select(F.col("_n").alias(node), F.col("_l").alias("GROUP_ID"))
+    alone = given.select("_n").distinct().join(growing(labels), "_n", "left_anti").withColumn("_l", F.col("_n"))
+    return labels.unionByName(alone).select(F.col("_n").alias(node), F.col("_l").alias("GROUP_ID"))
 
 
 def _jump(labels: DataFrame, hot_labels: list) -> DataFrame:

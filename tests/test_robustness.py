@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlens.operators.approx import distinct_count_by_group
+from crashlens.operators import graph
 from crashlens.operators.graph import linked_components
 from crashlens.plans import builds
 from crashlens.sources import sinks
@@ -50,3 +51,12 @@ def test_inferred_text_keeps_leading_zeros(spark, scratch):
     sinks.write_csv(unit, f"{scratch}/units.csv")
     got = read_table(spark, scratch, "units", fmt="csv", infer_schema=True).first()
     assert (got["VIN"], got["VEH_COLOR_ID"], got["CRASH_ID"]) == ("00123456789012345", "098", 1)
+
+
+def test_component_rounds_leave_out_what_links_nothing(spark, monkeypatch):
+    kept = []
+    materialise = graph._materialise
+    monkeypatch.setattr(graph, "_materialise", lambda df: kept.append(materialise(df)) or kept[-1])
+    pairs = spark.createDataFrame([("a", 1), ("a", 2), ("b", 2), ("b", 3), ("c", 9), ("d", 9)], "VALUE string, CRASH_ID long")
+    assert {tuple(r) for r in linked_components(pairs).collect()} == {(1, 1), (2, 1), (3, 1), (9, 9)}
+    assert len(kept) > 2 and all(df.where("_n = 9").isEmpty() for df in kept[1:])
