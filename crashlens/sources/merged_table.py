@@ -13,13 +13,16 @@ stop finds its version in the log and changes nothing. One writer at a time may
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.sources import sinks
 
+# So many arriving rows of a bucket are written by one task; more are dealt to several.
+ROWS_PER_TASK = 250_000
+
 # Rows whose bucket is null, such as those without an id.
 NO_BUCKET = -1
 
@@ -57,7 +60,7 @@ class MergedTable:
         log = self._log()
         return 0 if log is None else int(log.agg(F.max("VERSION")).first()[0] or 0)
 
-    def _read(self, buckets: set[int] | None, version: int | None) -> DataFrame | None:
+    def _read(self, buckets: Collection[int] | None, version: int | None) -> DataFrame | None:
         log = self._log()
         if log is None:
             return None
@@ -77,8 +80,9 @@ class MergedTable:
         """The content of the buckets that ``rows`` touch, now or at ``version``."""
         return self._read(self._touched(rows), version)
 
-    def _touched(self, rows: DataFrame) -> set[int]:
-        return {row[0] for row in rows.select(self.bucket).distinct().collect()}
+    def _touched(self, rows: DataFrame) -> dict[int, int]:
+        """The buckets of ``rows`` and how many rows each gets."""
+        return dict(rows.groupBy(self.bucket).agg(F.count(F.lit(1))).collect())
 
     def merge(self, batch: DataFrame, version: int | None = None) -> int:
         """Merge ``batch`` and return the table's version; nothing happens if ``version`` is there."""
@@ -95,7 +99,10 @@ class MergedTable:
             merged = incoming if existing is None else self.combine(existing.unionByName(incoming.select(*existing.columns)))
             chosen = version or latest + 1
             folder = f"v{chosen:05d}-{uuid.uuid4().hex[:12]}"
-            sinks.write_parquet(merged.withColumn("BUCKET", self.bucket).repartition("BUCKET"), f"{self.path}/{folder}",
+            # A bucket may get any number of rows at once, such as all of a batch.
+            pieces = 1 + max(touched.values()) // ROWS_PER_TASK
+            piece = F.pmod(F.xxhash64(*merged.columns), F.lit(pieces))
+            sinks.write_parquet(merged.withColumn("BUCKET", self.bucket).repartition("BUCKET", piece), f"{self.path}/{folder}",
                                 partition_by=["BUCKET"])
         finally:
             incoming.unpersist()

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from crashlens.functions import predicates as P
 from crashlens.operators import reports
 from crashlens.sources.merged_table import MergedTable, id_range
+from crashlens.sources.tables import dedup_by_crash
 from crashlens.streaming.sources import merge_until_caught_up, read_sink, run_until_caught_up, stream_table
 
 UNIT_KEY = ["CRASH_ID", "UNIT_NBR"]
@@ -235,7 +236,7 @@ UNIT_ENRICHMENT = ("VEH_MAKE_ID", "VEH_LIC_STATE_ID", "VEH_BODY_STYL_ID")
 
 def unit_table(spark: SparkSession, units: DataFrame, out_dir: str) -> MergedTable:
     """The distinct unit rows, stored by id range for look-ups."""
-    table = MergedTable(spark, f"{out_dir}/units", id_range(), DataFrame.distinct)
+    table = MergedTable(spark, f"{out_dir}/units", id_range(), dedup_by_crash)
     table.merge(units, version=1)
     return table
 

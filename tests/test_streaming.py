@@ -4,8 +4,10 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from crashlens.plans.sql import reference_sql
+from crashlens.sources import merged_table
 from crashlens.sources.merged_table import MergedTable
 from crashlens.sources.tables import TABLE_NAMES, read_table
 from crashlens.streaming import jobs
@@ -139,3 +141,12 @@ def test_late_report_monitor_closed_weeks_are_exact(spark, data_dir, scratch):
     for county, start, _end, n, late, share in weeks:
         assert (n, late) == truth[(county, start.replace(tzinfo=None))]
         assert abs(share - late / n) < 1e-12
+
+
+def test_many_rows_of_one_bucket_are_written_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(merged_table, "ROWS_PER_TASK", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)  # as in micro-batches
+    table = merged_table.MergedTable(session, scratch, F.lit(1), lambda rows: rows)
+    table.merge(session.range(1000))
+    assert len(table.current().inputFiles()) > 1 and table.current().select("id").distinct().count() == 1000
