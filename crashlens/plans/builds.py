@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.operators import reports
+from crashlens.operators.joins import growing
 from crashlens.plans import analyses as A
 from crashlens.plans import profiles
 from crashlens.sources import sinks
@@ -101,10 +102,10 @@ def flag_rule_breaks(name: str, df: DataFrame, crash_keys: DataFrame, unit_keys:
     if name in ("primary_person", "charges"):
         checks.append(F.when(F.col("PRSN_NBR") < 1, F.lit(PRSN_NBR_RANGE)))
     if name in _CRASH_CHILDREN:
-        df = df.join(crash_keys, "CRASH_ID", "left")
+        df = df.join(growing(crash_keys), "CRASH_ID", "left")
         checks.append(F.when(F.col("CRASH_ID").isNotNull() & F.col("_known").isNull(), F.lit(ORPHAN_CRASH)))
     if name in _UNIT_CHILDREN:
-        df = df.join(unit_keys, ["CRASH_ID", "UNIT_NBR"], "left")
+        df = df.join(growing(unit_keys), ["CRASH_ID", "UNIT_NBR"], "left")
         checks.append(F.when(F.col("CRASH_ID").isNotNull() & F.col("UNIT_NBR").isNotNull()
                              & F.col("_known").isNull(), F.lit(ORPHAN_UNIT)))
     rules = F.array_compact(F.array(*checks)) if checks else F.array().cast("array<string>")

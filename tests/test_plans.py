@@ -4,10 +4,12 @@ import io
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
 from crashlens.plans import analyses as A
 from crashlens.plans import profiles as R
 from crashlens.plans import timeseries as T
+from crashlens.plans.builds import flag_rule_breaks
 from crashlens.sources.tables import CrashTables
 
 PLANS = {
@@ -95,3 +97,10 @@ def test_speeding_units_are_never_broadcast(small_tables):
     persons, units, charges = small_tables
     result = A.speeding_makes_by_offence_states(units, charges, persons)
     assert CRASH_KEY_BROADCAST not in _plan_text(result) and result.count() == 5
+
+
+def test_known_keys_are_never_broadcast(small_tables):
+    persons, units, _ = small_tables
+    known = units.select("CRASH_ID", "UNIT_NBR", F.lit(True).alias("_known"))
+    flagged = flag_rule_breaks("endorsements", persons.select("CRASH_ID", "UNIT_NBR"), known.drop("UNIT_NBR"), known)
+    assert CRASH_KEY_BROADCAST not in _plan_text(flagged) and flagged.where("size(RULES) = 0").count() == 9
