@@ -4,6 +4,7 @@ Every ``WINDOW`` consecutive words of a document are an edge of the graph. A doc
 first strung together where they lie, up to where their *anchor* changes (the smallest-hashed run
 of ``ANCHOR`` words in a window). Anchors depend on a window's words alone, so documents that
 share a passage cut it at the same places: one row for each piece instead of one for each edge.
+Pieces whose anchor no other document has are left out first.
 
 Pieces found in several documents are then compacted. A piece continues the one before it if that
 one precedes it wherever it occurs, and occurs nowhere else; a join of the pieces with their
@@ -99,6 +100,13 @@ def _all_pieces(plain: DataFrame, window: int, anchor: int) -> DataFrame:
     return plain.mapInArrow(found, "doc long, check int, first int, windows int, anchor long, content long, before long")
 
 
+def with_shared_anchors(every: DataFrame) -> DataFrame:
+    """The pieces whose anchor several documents have. The others hold no repeated window, as equal
+    windows have equal anchors."""
+    shared = every.groupBy("anchor").agg(F.min("doc").alias("earliest"), F.max("doc").alias("last")).where("last > earliest")
+    return every.join(shared, "anchor", "left_semi")
+
+
 def compacted(repeated: DataFrame) -> DataFrame:
     """(anchor, content, windows) of every path: its first piece and the windows of all its pieces.
 
@@ -146,7 +154,8 @@ def repeats(plain: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> Dat
     # What is needed several times takes half the space of a checkpoint as Parquet.
     folder = run_folder(spark, "repeated_spans")
     _all_pieces(plain, window, anchor).write.parquet(f"{folder}/pieces")
-    every = spark.read.parquet(f"{folder}/pieces")
+    with_shared_anchors(spark.read.parquet(f"{folder}/pieces")).write.parquet(f"{folder}/shared")
+    every = spark.read.parquet(f"{folder}/shared")
     piece = ["anchor", "content"]
     branching = every.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b")).where(
         "a != b").select("anchor", F.lit(True).alias("branches"))

@@ -206,6 +206,12 @@ def test_repeated_spans_in_tangled_texts(spark):
     assert {r["doc_id"]: r["kept_text"] for r in repeated_spans.drop_repeats(rows, window=9, anchor=3).collect()} == expected
 
 
+def test_only_pieces_whose_anchor_is_shared_are_compared(spark):
+    """Made-up pieces: anchor 1 is found in two documents, anchor 2 twice in one, anchor 3 once."""
+    every = spark.createDataFrame([(5, 1, 10), (6, 1, 11), (6, 2, 12), (6, 2, 13), (7, 3, 14)], "doc long, anchor long, content long")
+    assert sorted(tuple(r) for r in repeated_spans.with_shared_anchors(every).select("doc", "content").collect()) == [(5, 10), (6, 11)]
+
+
 def test_a_shared_passage_is_one_path(spark):
     """Made-up pieces: 2 and 3 follow 1 in both documents, 4 also occurs elsewhere."""
     rows = [(piece, (1, 0, 10 * piece, 10), n, before, before) for piece, n, before in ((1, 2, 0), (2, 2, 1), (3, 2, 2), (4, 3, 3))]
