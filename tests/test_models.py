@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from crashlens import queries
-from crashlens.models.classifiers import SEVERITY_CLASSES, area_under_roc
+from crashlens.models.classifiers import SEVERITY_CLASSES, area_under_roc, dealt
 from crashlens.sources.tables import CrashTables
 
 
@@ -37,3 +37,10 @@ def test_severity_model_predicts_known_classes_better_than_the_majority(spark, d
     accuracy = sum(r["PREDICTED_SEVERITY"] == r["RECORDED_SEVERITY"] for r in rows) / len(rows)
     majority = max(sum(r["RECORDED_SEVERITY"] == c for r in rows) for c in SEVERITY_CLASSES) / len(rows)
     assert accuracy >= majority
+
+
+def test_training_rows_are_dealt_to_more_tasks_as_they_grow(spark):
+    rows = spark.range(0, 20_000, 2, 2).withColumnRenamed("id", "CRASH_ID")
+    sizes = [n for n, in dealt(rows, 1000).groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert sum(sizes) == 10_000 and len(sizes) == 10 and max(sizes) < 1300
+    assert dealt(rows, 5000).rdd.getNumPartitions() == 2
