@@ -3,8 +3,8 @@
 from pyspark.sql import functions as F
 
 from crashlens import queries
-from crashlens.models.classifiers import SEVERITY_CLASSES, area_under_roc, dealt
-from crashlens.sources.tables import CrashTables
+from crashlens.models.classifiers import SEVERITY_CLASSES, area_under_roc, dealt, level_encoder, with_levels
+from crashlens.sources.tables import CrashTables, dedup_by_unit
 
 
 def test_fatality_model_scores_every_held_out_person(spark, data_dir):
@@ -44,3 +44,22 @@ def test_training_rows_are_dealt_to_more_tasks_as_they_grow(spark):
     sizes = [n for n, in dealt(rows, 1000).groupBy(F.spark_partition_id()).count().select("count").collect()]
     assert sum(sizes) == 10_000 and len(sizes) == 10 and max(sizes) < 1300
     assert dealt(rows, 5000).rdd.getNumPartitions() == 2
+
+
+def test_all_categories_of_a_row_are_encoded_in_one_step(spark):
+    schema = "id int, light string, weather string, age double"
+    train = with_levels(spark.createDataFrame(
+        [(1, "DAY", "RAIN", 20.0), (2, "DAY", "CLEAR", 40.0), (3, "DARK", "CLEAR", 60.0)], schema), ["light", "weather"])
+    encoder = level_encoder(train, ["light", "weather"], ["age"])
+    rows = with_levels(spark.createDataFrame([(1, "DARK", "RAIN", 30.0), (2, "DAY", "SNOW", None)], schema), ["light", "weather"])
+    vectors = [list(r["_features"].toArray()) for r in encoder.transform(rows).orderBy("id").collect()]
+    # DAY, DARK, CLEAR, RAIN, age: SNOW was never learned, and a missing age is the median.
+    assert vectors == [[0, 1, 0, 1, 30], [1, 0, 0, 0, 40]]
+
+
+def test_persons_are_shuffled_once_for_duplicates_and_units(spark):
+    persons = spark.createDataFrame([(1, 1, "A"), (1, 1, "A"), (1, 2, "A")], "CRASH_ID long, UNIT_NBR int, NAME string")
+    units = spark.createDataFrame([(1, 1, "CAR")], "CRASH_ID long, UNIT_NBR int, BODY string")
+    joined = dedup_by_unit(persons).join(units.hint("merge"), ["CRASH_ID", "UNIT_NBR"], "left")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert sorted(tuple(r) for r in joined.collect()) == [(1, 1, "A", "CAR"), (1, 2, "A", None)]
